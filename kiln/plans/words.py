@@ -50,6 +50,11 @@ WITH t AS ({tokens})
 SELECT book_id, word, count(*) AS n FROM t GROUP BY book_id, word
 """.format(tokens=_TOKENS_SQL.format(keep="book_id,", table="book_lines", lower=_LOWER_SQL))
 
+WORD_FREQUENCIES_STREAM_SQL = """
+WITH t AS ({tokens})
+SELECT word, count(*) AS n FROM t GROUP BY word
+""".format(tokens=_TOKENS_SQL.format(keep="", table="book_lines", lower=_LOWER_SQL))
+
 TOP_WORDS_PER_BOOK_SQL = """
 WITH c AS ({by_book}),
 r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY n DESC, word) AS rank FROM c)

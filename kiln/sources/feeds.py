@@ -36,16 +36,19 @@ def list_feed_files(spark: SparkSession, folder: str,
     if zero:
         listed = listed.unionByName(spark.createDataFrame(zero, LISTING_SCHEMA))
     if relative_to is not None:
-        root = relative_to.rstrip("/") + "/"
-        listed = listed.withColumn("path", _strip_root(F.col("path"), root))
+        listed = listed.withColumn("path", list_relative(F.col("path"), relative_to))
     return listed
 
 
-def _strip_root(path, root: str):
-    # Paths come back fully qualified (file:/..., s3a://bucket/...); keep what
-    # follows the first occurrence of the root.
-    idx = F.instr(path, root)
-    return F.when(idx > 0, F.expr(f"substring(path, instr(path, '{root}') + {len(root)})")).otherwise(path)
+def list_relative(path, root: str):
+    """A listed path relative to the folder ``root``.
+
+    Listed paths come back fully qualified (``file:/...``, ``s3a://bucket/...``);
+    what follows the first occurrence of the folder's own path is kept.
+    """
+    bare = root.split("://", 1)[-1].split(":", 1)[-1].rstrip("/") + "/"
+    idx = F.instr(path, bare)
+    return F.when(idx > 0, F.substring(path, idx + len(bare), F.lit(1 << 30))).otherwise(path)
 
 
 def _zero_byte_files(spark: SparkSession, base: DataFrame) -> list[tuple]:

@@ -18,12 +18,21 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return spread_out(df) if spread else df
 
 
+# Below this estimated size a table is read by as many tasks as it has splits:
+# a shuffle would cost more than it saves.
+SPREAD_MIN_BYTES = 4 << 20
+
+
 def spread_out(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan has fewer splits."""
+    """Round-robin ``df`` over all cores when its scan has fewer splits than
+    there are cores and the table is large enough to be worth a shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def read_settings(spark: SparkSession, folder: str,
