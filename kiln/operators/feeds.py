@@ -167,36 +167,34 @@ def split_csv(line: Column) -> Column:
 def clean_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The distinct, cleaned, non-empty lines of ``files``: one trailing
     carriage return removed, a byte-order mark removed from each file's first
-    line, empty lines dropped.  ``(path, line_no, line)``."""
+    line (line number 0), empty lines dropped.  ``(path, line_no, line)``."""
     mine = lines.join(files.select("path"), "path", "left_semi").dropDuplicates(["path", "line_no"])
     line = F.col("line")
-    mine = mine.withColumn("line", F.when(line.endswith("\r"),
-                                          F.expr("substring(line, 1, length(line) - 1)")).otherwise(line))
-    firsts = mine.groupBy("path").agg(F.min("line_no").alias("__first"))
-    mine = mine.join(firsts, "path").withColumn(
-        "line", F.when((F.col("line_no") == F.col("__first")) & F.col("line").startswith(BOM),
-                       F.expr("substring(line, 2)")).otherwise(F.col("line")))
-    return mine.filter(F.col("line") != "").select("path", "line_no", "line")
+    line = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
+    line = F.when((F.col("line_no") == 0) & line.startswith(BOM), F.substring(line, F.lit(2), F.lit(1 << 30))) \
+        .otherwise(line)
+    return mine.select("path", "line_no", line.alias("line")).filter(F.col("line") != "")
 
 
 def parsed_rows(lines: DataFrame, files: DataFrame, materialize: bool = True) -> DataFrame:
     """Cleaned lines of ``files`` as CSV rows: ``(path, line_no, fields,
     is_header, is_first_data)``.  The header is each file's first cleaned
-    line and the first data row the next one; both come from per-file
-    minimum aggregations, so no file is ever gathered in one task.
+    line and the first data row the next one: a per-file rank filter that
+    keeps two rows per file and task before any shuffle, so no file is ever
+    gathered in one task.
 
     The rows feed several branches (status, key/value, counts and
     placeholder entries); with ``materialize`` they are parsed once and
     written with a reliable ``checkpoint()`` that every branch reads."""
     clean = clean_lines(lines, files)
-    header = clean.groupBy("path").agg(F.min("line_no").alias("__h"))
-    tagged = clean.join(header, "path")
-    first_data = tagged.filter(F.col("line_no") > F.col("__h")) \
-        .groupBy("path").agg(F.min("line_no").alias("__d"))
-    rows = tagged.join(first_data, "path", "left")
-    rows = rows.select("path", "line_no", split_csv(F.col("line")).alias("fields"),
-                       (F.col("line_no") == F.col("__h")).alias("is_header"),
-                       F.coalesce(F.col("line_no") == F.col("__d"), F.lit(False)).alias("is_first_data"))
+    first_two = clean.select("path", "line_no").withColumn(
+        "__r", F.row_number().over(Window.partitionBy("path").orderBy("line_no"))).filter(F.col("__r") <= 2)
+    heads = first_two.groupBy("path").agg(F.min("line_no").alias("__h"),
+                                          F.max(F.when(F.col("__r") == 2, F.col("line_no"))).alias("__d"))
+    rows = clean.join(heads, "path").select(
+        "path", "line_no", split_csv(F.col("line")).alias("fields"),
+        (F.col("line_no") == F.col("__h")).alias("is_header"),
+        F.coalesce(F.col("line_no") == F.col("__d"), F.lit(False)).alias("is_first_data"))
     if materialize:
         work_dir(rows.sparkSession)
         rows = rows.checkpoint(eager=True)
@@ -385,7 +383,9 @@ def assemble_reports(files: DataFrame, entries: DataFrame,
     keys = list(keys)
     periods = report_periods(files, keys).drop("n_files")
     winners = latest_feeds(files, keys).select(*keys, "audience", "report", "path")
-    tagged = winners.join(entries, "path", "left")
+    # One shuffle by report group; the nested levels below reuse it.  Each
+    # document is one row, so its entries meet in one task in any case.
+    tagged = winners.join(entries, "path", "left").repartition(*keys)
     pair = F.concat(json_string(F.col("entry")), F.lit(":"), F.col("value_json"))
     reports = tagged.groupBy(*keys, "audience", "report").agg(
         _object(F.col("position"), pair, F.col("entry").isNotNull()).alias("__obj"))

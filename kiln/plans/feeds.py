@@ -334,3 +334,39 @@ def reports_from_folder(spark: SparkSession, folder: str, min_value: float = 200
                    {"staging_prefix": "", "min_key_value": str(min_value)})
     return build_reports(t, t.manifest(), ["advertiser", "end_date"]) \
         .select("advertiser", "end_date", "start_date", "document")
+
+
+# ------------------------------------------------------------------ sinks
+
+def write_reports(reports: DataFrame, root: str) -> None:
+    """Write each document as one UTF-8 JSON text file under
+    ``root/run=<yyyyMMddHHmmss>/report_key=<key>/``.  Only the partitions of
+    this run are replaced, so a rerun of the same run rewrites its own
+    output and leaves earlier runs alone."""
+    (reports.select(F.date_format("run_ts", "yyyyMMddHHmmss").alias("run"), "report_key", "document")
+     .repartition("run", "report_key")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run", "report_key").text(root))
+
+
+def run_feed_job(spark: SparkSession, t: FeedTables, run_ts: str, out: str) -> int:
+    """One scheduled run with its side effects, into the folder ``out``:
+    ``reports/`` (documents), ``processed_files/`` (ledger rows appended, each
+    path once), ``outbox/`` (one row per event and destination) and
+    ``rejects/`` (quarantined names).  Returns the number of reports; when no
+    file is pending nothing is written and 0 is returned."""
+    run = ts_literal(run_ts)
+    pending = _pending(t, run)
+    if pending.isEmpty():
+        return 0
+    reports = reports_at(t, run).withColumn("run_ts", run).checkpoint(eager=True)
+    write_reports(reports, f"{out}/reports")
+    new_rows = merge_ledger(t.ledger, FD.ledger_rows(pending, t.settings["processed_prefix"], run))
+    new_rows.write.mode("append").parquet(f"{out}/processed_files")
+    events = FD.completion_events(reports, t.settings, run)
+    outbox = FD.fan_out(events, FD.destinations(t.settings.get("queues"))).join(events, "message_id")
+    (outbox.withColumn("run", F.date_format(run, "yyyyMMddHHmmss"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run").parquet(f"{out}/outbox"))
+    write_rejects(FD.name_rejects(t.listing, t.settings["staging_prefix"]), f"{out}/rejects")
+    return reports.count()

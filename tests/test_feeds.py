@@ -232,3 +232,23 @@ def test_folder_job_reads_real_files(spark, tmp_folder):
         .__len__() == 6
     docs = P.reports_from_folder(spark, folder).collect()
     assert len(docs) == 1 and json.loads(docs[0]["document"]) == GOLDEN
+
+
+def test_run_job_writes_reports_ledger_and_outbox(spark, tmp_folder):
+    path = sf_dir("0.01")
+    t = P.FeedTables.load(spark, path)
+    n = P.run_feed_job(spark, t, P.RUN_TS, tmp_folder)
+    reports = P.feed_reports(spark, path).collect()
+    assert n == len(reports) > 0
+    texts = spark.read.text(f"{tmp_folder}/reports").collect()
+    assert sorted(json.loads(r["value"])["end_date"] for r in texts) == sorted(r["end_date"] for r in reports)
+    keys = {r["report_key"] for r in spark.read.text(f"{tmp_folder}/reports").select("report_key").collect()}
+    assert keys == {r["report_key"] for r in reports}
+    ledger = spark.read.parquet(f"{tmp_folder}/processed_files")
+    assert ledger.count() == P.processed_ledger(spark, path).count()
+    outbox = spark.read.parquet(f"{tmp_folder}/outbox")
+    assert outbox.count() == 2 * len(reports)
+    # the next run sees the updated ledger: nothing pending, nothing written
+    after = P.FeedTables(t.listing, t.lines, t.ledger.unionByName(ledger), t.settings)
+    assert P.run_feed_job(spark, after, P.RUN_TS, f"{tmp_folder}/again") == 0
+    assert not os.path.exists(f"{tmp_folder}/again")
