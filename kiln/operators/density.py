@@ -74,6 +74,12 @@ def bandwidths(df: DataFrame, value: str, by: Sequence[str] = (), rule: str = "s
     return stats.withColumn("grid_lo", lo).withColumn("grid_hi", hi).drop("__min", "__max")
 
 
+def value_extent(df: DataFrame, value: str, by: Sequence[str] = (), pad: float = 0.0) -> DataFrame:
+    """Per group: the smallest and largest usable value, widened by ``pad``."""
+    return usable(df, value).groupBy(*by).agg((F.min(value) - F.lit(pad)).alias("lo"),
+                                              (F.max(value) + F.lit(pad)).alias("hi"))
+
+
 def grid_x(lo: Column, hi: Column, i: Column, points: int) -> Column:
     """Point ``i`` of ``points`` evenly spaced points from lo to hi inclusive."""
     return lo + i.cast("double") * (hi - lo) / F.lit(float(points - 1))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from kiln.functions import feed_names as N
 from kiln.functions.values import decimal_value, is_missing, json_leaf, json_number, json_string
 from kiln.operators.positions import positions
-from kiln.runtime import work_dir
+from kiln.runtime import materialize as written
 
 KEY_VALUE = "key_value"
 COUNTS = "counts"
@@ -146,6 +146,19 @@ def ledger_rows(pending: DataFrame, processed_prefix: str, run_ts: Column) -> Da
                           run_ts.alias("run_ts"))
 
 
+def with_run_keys(df: DataFrame, run_ts: Column) -> DataFrame:
+    """Add the run's date keys: ``run_date`` and ``previous_day`` as
+    ``yyyy-MM-dd`` and ``yyyyMMdd`` text, ``run_time`` as
+    ``yyyy-MM-dd HH:mm:ss`` and ``run_epoch`` in seconds."""
+    day = F.to_date(run_ts)
+    return (df.withColumn("run_date", F.date_format(day, "yyyy-MM-dd"))
+            .withColumn("run_date_compact", F.date_format(day, "yyyyMMdd"))
+            .withColumn("previous_day", F.date_format(F.date_sub(day, 1), "yyyy-MM-dd"))
+            .withColumn("previous_day_compact", F.date_format(F.date_sub(day, 1), "yyyyMMdd"))
+            .withColumn("run_time", F.date_format(run_ts, "yyyy-MM-dd HH:mm:ss"))
+            .withColumn("run_epoch", epoch_seconds(run_ts)))
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a zone-free timestamp."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
@@ -164,11 +177,25 @@ def split_csv(line: Column) -> Column:
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
 
 
+def restrict_to(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the files in ``files`` (a semi-join on path).
+
+    The file list is joined on a derived copy of its path, so that the
+    optimizer does not copy the file-name checks that produced the list onto
+    every line of the lines table; they run once per listed file.
+    """
+    keys = files.select(F.substring(F.col("path"), 1, 1 << 30).alias("__path"))
+    return lines.join(keys, lines["path"] == keys["__path"], "left_semi")
+
+
 def clean_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The distinct, cleaned, non-empty lines of ``files``: one trailing
     carriage return removed, a byte-order mark removed from each file's first
-    line (line number 0), empty lines dropped.  ``(path, line_no, line)``."""
-    mine = lines.join(files.select("path"), "path", "left_semi").dropDuplicates(["path", "line_no"])
+    line (line number 0), empty lines dropped.  ``(path, line_no, line)``.
+
+    Lines delivered twice are equal in every column, so a plain ``distinct``
+    (a hash aggregation, combined on the map side) removes the copies."""
+    mine = restrict_to(lines, files).distinct()
     line = F.col("line")
     line = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
     line = F.when((F.col("line_no") == 0) & line.startswith(BOM), F.substring(line, F.lit(2), F.lit(1 << 30))) \
@@ -178,14 +205,17 @@ def clean_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def parsed_rows(lines: DataFrame, files: DataFrame, materialize: bool = True) -> DataFrame:
     """Cleaned lines of ``files`` as CSV rows: ``(path, line_no, fields,
-    is_header, is_first_data)``.  The header is each file's first cleaned
-    line and the first data row the next one: a per-file rank filter that
-    keeps two rows per file and task before any shuffle, so no file is ever
-    gathered in one task.
+    is_header, is_first_data, status, n_columns, n_data_rows)``.
+
+    The header is each file's first cleaned line and the first data row the
+    next one: a per-file rank filter that keeps two rows per file and task
+    before any shuffle, so no file is ever gathered in one task.  Each row
+    also carries its file's status (see ``file_status``), from a per-file
+    aggregation joined back.
 
     The rows feed several branches (status, key/value, counts and
     placeholder entries); with ``materialize`` they are parsed once and
-    written with a reliable ``checkpoint()`` that every branch reads."""
+    written as a table in the work folder that every branch reads."""
     clean = clean_lines(lines, files)
     first_two = clean.select("path", "line_no").withColumn(
         "__r", F.row_number().over(Window.partitionBy("path").orderBy("line_no"))).filter(F.col("__r") <= 2)
@@ -195,10 +225,25 @@ def parsed_rows(lines: DataFrame, files: DataFrame, materialize: bool = True) ->
         "path", "line_no", split_csv(F.col("line")).alias("fields"),
         (F.col("line_no") == F.col("__h")).alias("is_header"),
         F.coalesce(F.col("line_no") == F.col("__d"), F.lit(False)).alias("is_first_data"))
-    if materialize:
-        work_dir(rows.sparkSession)
-        rows = rows.checkpoint(eager=True)
-    return rows
+    stats = rows.groupBy("path").agg(
+        F.max(F.when(F.col("is_header"), F.size("fields"))).alias("n_columns"),
+        F.count(F.when(~F.col("is_header"), 1)).alias("n_data_rows"),
+        F.max(F.when(~F.col("is_header"), F.size("fields"))).alias("__widest"))
+    stats = files.select("path", "format").join(stats, "path").select(
+        "path", _status(F.col("format"), F.col("n_columns"), F.col("n_data_rows"), F.col("__widest"))
+        .alias("status"), F.col("n_columns").cast("int").alias("n_columns"), "n_data_rows")
+    rows = rows.join(stats, "path")
+    return written(rows, "feed-rows") if materialize else rows
+
+
+def _status(fmt: Column, n_cols: Column, n_data: Column, widest: Column) -> Column:
+    n_data = F.coalesce(n_data, F.lit(0))
+    return (F.when(n_cols.isNull(), "empty")
+            .when(n_data == 0, "header_only")
+            .when((fmt == KEY_VALUE) & ((n_cols != 2) | (F.coalesce(widest, F.lit(0)) > 2)), "bad_width")
+            .when(fmt == KEY_VALUE, "key_value")
+            .when(fmt == COUNTS, "counts")
+            .otherwise("unknown_format"))
 
 
 def feed_cells(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -213,22 +258,12 @@ def feed_cells(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def file_status(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per file of ``files`` (zero-byte ones too): ``format``, ``status``,
-    ``n_columns`` (header fields, null when empty) and ``n_data_rows``."""
-    stats = rows.groupBy("path").agg(
-        F.max(F.when(F.col("is_header"), F.size("fields"))).alias("n_columns"),
-        F.count(F.when(~F.col("is_header"), 1)).alias("n_data_rows"),
-        F.max(F.when(~F.col("is_header"), F.size("fields"))).alias("__widest"))
-    df = files.select("path", "format").join(stats, "path", "left")
-    n_cols, n_data, fmt = F.col("n_columns"), F.coalesce(F.col("n_data_rows"), F.lit(0)), F.col("format")
-    status = (F.when(n_cols.isNull(), "empty")
-              .when(n_data == 0, "header_only")
-              .when((fmt == KEY_VALUE) & ((n_cols != 2) | (F.coalesce(F.col("__widest"), F.lit(0)) > 2)),
-                    "bad_width")
-              .when(fmt == KEY_VALUE, "key_value")
-              .when(fmt == COUNTS, "counts")
-              .otherwise("unknown_format"))
-    return df.select("path", "format", status.alias("status"),
-                     n_cols.cast("int").alias("n_columns"), n_data.alias("n_data_rows"))
+    ``n_columns`` (header fields, null when empty) and ``n_data_rows``.
+    Files without any row are ``empty``."""
+    per_file = rows.filter(F.col("is_header")).select("path", "status", "n_columns", "n_data_rows")
+    df = files.select("path", "format").join(per_file, "path", "left")
+    return df.select("path", "format", F.coalesce(F.col("status"), F.lit("empty")).alias("status"),
+                     "n_columns", F.coalesce(F.col("n_data_rows"), F.lit(0)).alias("n_data_rows"))
 
 
 def header_names(fields: Column) -> Column:
@@ -242,12 +277,11 @@ def header_names(fields: Column) -> Column:
 # ------------------------------------------------------------------ entries
 
 
-def key_value_rows(rows: DataFrame, status: DataFrame) -> DataFrame:
+def key_value_rows(rows: DataFrame) -> DataFrame:
     """Data rows of ``key_value`` files as ``(path, key, value)``; a missing
     key (empty or a missing-value token) is null, and a value that is not a
     decimal number is null."""
-    kv = rows.join(status.filter(F.col("status") == KEY_VALUE).select("path"), "path", "left_semi") \
-        .filter(~F.col("is_header"))
+    kv = rows.filter((F.col("status") == KEY_VALUE) & ~F.col("is_header"))
     key = F.get(F.col("fields"), 0)
     return kv.select("path", F.when(~is_missing(key), key).alias("key"),
                      decimal_value(F.get(F.col("fields"), 1)).alias("value"))
@@ -293,11 +327,13 @@ def adaptive_top_k(df: DataFrame, by: Sequence[str], key: str, value: str, min_v
     ``k`` values exceed ``pivot`` the feed is dense and keeps every row with
     value >= ``min_value``, uncapped; otherwise it keeps its top ``k``.
 
-    Rows carry ``position`` (rank by value descending, then key).  In a dense
-    feed the kept rows are exactly its top-ranked rows, so ranking only them
-    gives the same positions.  Dense feeds are ranked with ``positions``,
-    which splits a very large feed over many tasks; the others use a
-    per-group limit.
+    Rows carry ``position`` (rank by value descending, then key).  The branch
+    comes from a per-feed count (partial aggregation) joined back.  In a
+    dense feed the kept rows are exactly its top-ranked rows, so ranking only
+    them gives the same positions; they are ranked with ``positions``, which
+    splits a very large feed over many tasks.  The other feeds use a
+    per-group limit that keeps at most ``k`` rows per feed and task before
+    the shuffle.
     """
     by = list(by)
     pos = df.filter(F.col(value) > 0)
@@ -322,27 +358,26 @@ def key_value_entries(kv: DataFrame, min_value: float) -> DataFrame:
     return resolve_duplicate_keys(pruned).select("path", "key", "value", "position")
 
 
-def _header_and_first(rows: DataFrame, status: DataFrame, wanted: str) -> DataFrame:
-    files = status.filter(F.col("status") == wanted).select("path")
-    mine = rows.join(files, "path", "left_semi")
+def _header_and_first(rows: DataFrame, wanted: str) -> DataFrame:
+    mine = rows.filter(F.col("status") == wanted)
     header = mine.filter(F.col("is_header")).select("path", F.col("fields").alias("__head"))
     first = mine.filter(F.col("is_first_data")).select("path", F.col("fields").alias("__row"))
     return header.join(first, "path", "left")
 
 
-def counts_entries(rows: DataFrame, status: DataFrame) -> DataFrame:
+def counts_entries(rows: DataFrame) -> DataFrame:
     """``(path, col_no, name, value)`` from the first data row of each counts
     file; ``value`` is JSON text (integer, number, null or string)."""
-    both = _header_and_first(rows, status, COUNTS)
+    both = _header_and_first(rows, COUNTS)
     named = both.select("path", "__row", F.posexplode(header_names(F.col("__head"))).alias("__i", "name"))
     return named.select("path", (F.col("__i") + 1).cast("int").alias("col_no"), "name",
                         json_leaf(F.get(F.col("__row"), F.col("__i"))).alias("value"))
 
 
-def placeholder_entries(rows: DataFrame, status: DataFrame) -> DataFrame:
+def placeholder_entries(rows: DataFrame) -> DataFrame:
     """``(path, col_no, name, value)`` for header-only files; every value is
     the empty JSON string ``""``."""
-    both = _header_and_first(rows, status, "header_only")
+    both = _header_and_first(rows, "header_only")
     named = both.select("path", F.posexplode(header_names(F.col("__head"))).alias("__i", "name"))
     return named.select("path", (F.col("__i") + 1).cast("int").alias("col_no"), "name",
                         F.lit('""').alias("value"))
@@ -353,9 +388,9 @@ def report_entries(lines: DataFrame, files: DataFrame, min_value: float) -> tupl
     position)`` of everything they put in a report."""
     rows = parsed_rows(lines, files)
     status = file_status(files, rows)
-    kv = key_value_entries(key_value_rows(rows, status), min_value).select(
+    kv = key_value_entries(key_value_rows(rows), min_value).select(
         "path", F.col("key").alias("entry"), json_number(F.col("value")).alias("value_json"), "position")
-    named = counts_entries(rows, status).unionByName(placeholder_entries(rows, status)).select(
+    named = counts_entries(rows).unionByName(placeholder_entries(rows)).select(
         "path", F.col("name").alias("entry"), F.col("value").alias("value_json"),
         F.col("col_no").cast("long").alias("position"))
     return status, kv.unionByName(named)

@@ -17,10 +17,9 @@ tasks:
 
 Steps 3 and 4 both read the tagged rows.  Two separate range exchanges may
 choose different bounds (each samples its input with its own seed), so the
-tagged rows are written once with a reliable ``checkpoint()`` to the
-session's checkpoint folder and both branches read that copy.  This also
-cuts the lineage: a lost executor re-reads the copy instead of recomputing
-the upstream job.  When sort keys tie, tied rows take consecutive positions
+tagged rows are written once as a table in the session's work folder and
+both branches read that copy.  This also cuts the lineage: a lost executor
+re-reads the copy instead of recomputing the upstream job.  When sort keys tie, tied rows take consecutive positions
 in an unspecified order.
 """
 
@@ -31,7 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.runtime import work_dir
+from kiln.runtime import materialize
 
 _PID = "__kiln_pid"
 _MID = "__kiln_mid"
@@ -52,11 +51,9 @@ def positions(df: DataFrame, order: Sequence[str | Column], by: Sequence[str] =
     sort_cols = [F.col(b).asc() for b in by] + [_as_sort(c) for c in order]
     ranged = (df.repartitionByRange(num_partitions, *sort_cols) if num_partitions
               else df.repartitionByRange(*sort_cols))
-    work_dir(df.sparkSession)
-    tagged = (ranged.sortWithinPartitions(*sort_cols)
-              .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = materialize(ranged.sortWithinPartitions(*sort_cols)
+                         .withColumn(_PID, F.spark_partition_id())
+                         .withColumn(_MID, F.monotonically_increasing_id()), "positions")
     keys = [_PID] + by
     slices = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"),
                                        F.min(_MID).alias("__first"))

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
+def project(df: DataFrame, cols: Sequence[str | int]) -> DataFrame:
+    """Select columns by name or by 0-based position."""
+    return df.select(*[F.col(f"`{df.columns[c]}`") if isinstance(c, int) else F.col(c) for c in cols])
+
+
 def present(c: Column, data_type=None) -> Column:
     """True when a value is neither null nor (for floating types) NaN."""
     if isinstance(data_type, (DoubleType, FloatType)):

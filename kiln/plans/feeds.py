@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import feeds as FD
 from kiln.sources.feeds import list_feed_files, list_relative, read_feed_lines
+from kiln.runtime import materialize
 from kiln.sources.tables import read_settings, read_table
 
 RUN_TS = "2024-07-01 08:00:00"
@@ -42,7 +43,7 @@ class FeedTables:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeedTables":
         return cls(read_table(spark, folder, "feed_files"),
-                   read_table(spark, folder, "feed_lines"),
+                   read_table(spark, folder, "feed_lines", spread=False),
                    read_table(spark, folder, "processed_files"),
                    read_settings(spark, folder))
 
@@ -135,35 +136,34 @@ def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
 def _kv(spark: SparkSession, folder: str):
     t, files = _all_accepted(spark, folder)
     rows = FD.parsed_rows(t.lines, files)
-    status = FD.file_status(files, rows)
-    return t, rows, status, FD.key_value_rows(rows, status)
+    return t, rows, FD.key_value_rows(rows)
 
 
 def key_value_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The entries each key/value report keeps after adaptive pruning."""
-    t, _, _, kv = _kv(spark, folder)
+    t, _, kv = _kv(spark, folder)
     return FD.key_value_entries(kv, t.min_value)
 
 
 def key_value_branch_stats(spark: SparkSession, folder: str) -> DataFrame:
-    t, _, _, kv = _kv(spark, folder)
+    t, _, kv = _kv(spark, folder)
     return FD.branch_stats(kv, t.min_value)
 
 
 def key_value_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Every positive entry ranked within its file, before pruning."""
-    _, _, _, kv = _kv(spark, folder)
+    _, _, kv = _kv(spark, folder)
     return FD.rank_entries(FD.positive_entries(kv)).select("path", "position", "key", "value")
 
 
 def counts_entries(spark: SparkSession, folder: str) -> DataFrame:
-    _, rows, status, _ = _kv(spark, folder)
-    return FD.counts_entries(rows, status)
+    _, rows, _ = _kv(spark, folder)
+    return FD.counts_entries(rows)
 
 
 def placeholder_entries(spark: SparkSession, folder: str) -> DataFrame:
-    _, rows, status, _ = _kv(spark, folder)
-    return FD.placeholder_entries(rows, status)
+    _, rows, _ = _kv(spark, folder)
+    return FD.placeholder_entries(rows)
 
 
 def _winner_entries(t: FeedTables, files: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -359,7 +359,7 @@ def run_feed_job(spark: SparkSession, t: FeedTables, run_ts: str, out: str) -> i
     pending = _pending(t, run)
     if pending.isEmpty():
         return 0
-    reports = reports_at(t, run).withColumn("run_ts", run).checkpoint(eager=True)
+    reports = materialize(reports_at(t, run).withColumn("run_ts", run), "feed-run-reports")
     write_reports(reports, f"{out}/reports")
     new_rows = merge_ledger(t.ledger, FD.ledger_rows(pending, t.settings["processed_prefix"], run))
     new_rows.write.mode("append").parquet(f"{out}/processed_files")

@@ -40,5 +40,20 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table in a new folder under the work
+    folder and return a DataFrame reading it back.
+
+    Used where several branches of a job read the same intermediate rows:
+    they all read one written copy (columnar, so each branch reads only the
+    columns it needs), and the lineage is cut, so a lost executor re-reads
+    the copy instead of recomputing the upstream job.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -28,6 +28,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType,
 
 from kiln.operators import feeds as FD
 from kiln.plans.feeds import FeedTables, build_reports
+from kiln.runtime import materialize
 
 ARRIVAL_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -64,10 +65,10 @@ def ingest_batch(spark: SparkSession, arrivals: DataFrame, batch_id: int, tables
         .join(arrivals.select("path", F.col("listed_at").alias("run_ts")), "path")
     pending = manifest.filter(F.col("modified_ts") <= F.col("run_ts")) \
         .join(ledger, "path", "left_anti").dropDuplicates(["path"])
-    pending = pending.checkpoint(eager=True)
+    pending = materialize(pending, "feed-pending")
     docs = build_reports(tables, pending, ["run_ts", "advertiser", "end_date"])
     reports = FD.with_report_names(docs, settings["target_prefix"], F.col("run_ts")).select(*REPORT_COLUMNS)
-    reports = reports.checkpoint(eager=True)
+    reports = materialize(reports, "feed-reports")
     ledger_rows = FD.ledger_rows(pending, settings["processed_prefix"], F.col("run_ts"))
     events = FD.completion_events(reports.withColumnRenamed("run_ts", "__run"), settings,
                                   F.col("__run"))
