@@ -44,7 +44,7 @@ def json_leaf(field: Column) -> Column:
     t = F.trim(field)
     as_long = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
     as_double = decimal_value(field)
-    return (F.when(is_missing(field) | is_missing(t), F.lit("null"))
+    return (F.when(is_missing(field), F.lit("null"))
             .when(as_long.isNotNull(), as_long.cast("string"))
             .when(as_double.isNotNull(), json_number(as_double))
             .otherwise(json_string(field)))

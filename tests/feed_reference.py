@@ -104,7 +104,7 @@ def kv_entries(rows, min_value):
 
 
 def leaf(text):
-    if text is None or text in MISSING or text.strip() in MISSING:
+    if text is None or text in MISSING:
         return None
     t = text.strip()
     if INTEGER.fullmatch(t):
