@@ -370,3 +370,48 @@ def run_feed_job(spark: SparkSession, t: FeedTables, run_ts: str, out: str) -> i
      .partitionBy("run").parquet(f"{out}/outbox"))
     write_rejects(FD.name_rejects(t.listing, t.settings["staging_prefix"]), f"{out}/rejects")
     return reports.count()
+
+
+# ------------------------------------------------------------------ delivery and report checks
+
+def feed_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per advertiser and period: how many accepted files there are, how many
+    arrived late (their first scheduled run falls after the day following the
+    period end), the largest delay in days and the last first-run time.  For
+    chasing late deliveries."""
+    runs = FD.run_assignment(feed_manifest(spark, folder)).join(
+        feed_manifest(spark, folder).select("path", "advertiser"), "path")
+    delay = F.datediff(F.to_date("first_run_ts"),
+                       F.date_add(F.to_date(F.col("end_date"), "yyyyMMdd"), 1))
+    return runs.groupBy("advertiser", "end_date").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count(F.when(F.col("late"), 1)).alias("n_late"),
+        F.max(F.when(F.col("late"), delay)).alias("max_days_late"),
+        F.max("first_run_ts").alias("last_first_run_ts"))
+
+
+def report_entry_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per advertiser, period, audience and report: the winning file, its
+    status and the number of entries it puts in the report (0 for an empty,
+    unusable or fully pruned file).  For spotting empty reports."""
+    t, files = _all_accepted(spark, folder)
+    keys = ["advertiser", "end_date"]
+    winners = FD.latest_feeds(files, keys)
+    winning_files = files.join(winners.select("path"), "path", "left_semi")
+    status, entries = FD.report_entries(t.lines, winning_files, t.min_value)
+    counts = entries.groupBy("path").agg(F.count(F.lit(1)).alias("n_entries"))
+    return (winners.join(status.select("path", "status"), "path")
+            .join(counts, "path", "left")
+            .select(*keys, "audience", "report", "path", "status",
+                    F.coalesce(F.col("n_entries"), F.lit(0)).alias("n_entries")))
+
+
+FEED_DELIVERY_DELAYS_SQL = f"""
+WITH r AS ({FEED_RUN_ASSIGNMENT_SQL}),
+m AS ({FEED_MANIFEST_SQL})
+SELECT m.advertiser, r.end_date, count(*) AS n_files, count(*) FILTER (WHERE r.late) AS n_late,
+       max(CASE WHEN r.late THEN datediff('day', strptime(r.end_date, '%Y%m%d')::DATE + 1,
+                                          CAST(r.first_run_ts AS DATE)) END) AS max_days_late,
+       max(r.first_run_ts) AS last_first_run_ts
+FROM r JOIN m USING (path) GROUP BY m.advertiser, r.end_date
+"""

@@ -13,7 +13,8 @@ from tests.conftest import data_root, sf_dir
 from tests.oracle import assert_same
 
 SQL_JOBS = ["feed_manifest", "feed_name_rejects", "feed_advertiser_files", "feed_report_periods",
-            "latest_feed_files", "feed_run_assignment", "pending_feed_files", "processed_ledger"]
+            "latest_feed_files", "feed_run_assignment", "pending_feed_files", "processed_ledger",
+            "feed_delivery_delays"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -252,3 +253,20 @@ def test_run_job_writes_reports_ledger_and_outbox(spark, tmp_folder):
     after = P.FeedTables(t.listing, t.lines, t.ledger.unionByName(ledger), t.settings)
     assert P.run_feed_job(spark, after, P.RUN_TS, f"{tmp_folder}/again") == 0
     assert not os.path.exists(f"{tmp_folder}/again")
+
+
+def test_report_entry_counts_match_plain_rules(spark):
+    path = sf_dir("0.01")
+    settings, listing, lines, _ = R.load(path)
+    files = R.manifest(settings, listing)
+    min_value = float(settings["min_key_value"])
+    winners = {}
+    for p, f in sorted(files.items(), key=lambda pf: pf[1]["file_name"]):
+        winners[(f["advertiser"], f["end_date"], f["audience"], f["report"])] = p
+    got = {(r["advertiser"], r["end_date"], r["audience"], r["report"]): (r["path"], r["status"], r["n_entries"])
+           for r in P.report_entry_counts(spark, path).collect()}
+    assert got.keys() == winners.keys()
+    for k, p in winners.items():
+        rows = R.rows_of(lines.get(p, {}))
+        content = R.report_content(files[p]["format"], rows, min_value)
+        assert got[k] == (p, R.status(files[p]["format"], rows), len(content)), k
