@@ -52,16 +52,22 @@ def list_relative(path, root: str):
 
 
 def _zero_byte_files(spark: SparkSession, base: DataFrame) -> list[tuple]:
-    """Zero-byte files known to the file index (file statuses, no content)."""
+    """Zero-byte files known to the file index.
+
+    File sources return no row for an empty file, so these are the index's
+    files missing from the listed rows; only their statuses are fetched.
+    """
+    import datetime as _dt
+
+    listed = {r["path"] for r in base.select("path").collect()}
+    missing = [name for name in base.inputFiles() if name not in listed]
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
-    for name in base.inputFiles():
+    for name in missing:
         p = jvm.org.apache.hadoop.fs.Path(name)
         status = p.getFileSystem(conf).getFileStatus(p)
         if status.getLen() == 0:
-            import datetime as _dt
-
             ts = _dt.datetime.fromtimestamp(status.getModificationTime() / 1000.0,
                                             tz=_dt.timezone.utc).replace(tzinfo=None)
             out.append((name, 0, ts))
