@@ -53,7 +53,3 @@ def materialize(df, name: str):
     path = scratch_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -19,3 +19,13 @@ def test_read_lines(spark, tmp_folder):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("one line\n\nthird\n")
     assert [r["text"] for r in read_lines(spark, path).collect()] == ["one line", "", "third"]
+
+
+def test_command_line_runs_a_job(spark, tmp_folder):
+    from kiln.__main__ import jobs, main
+    from tests.conftest import sf_dir
+
+    assert "words.word_frequencies" in jobs() and "feeds.feed_reports" in jobs()
+    out = os.path.join(tmp_folder, "freq")
+    assert main(["cohort.survival_by_port", sf_dir("0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == 3
