@@ -270,3 +270,21 @@ def test_report_entry_counts_match_plain_rules(spark):
         rows = R.rows_of(lines.get(p, {}))
         content = R.report_content(files[p]["format"], rows, min_value)
         assert got[k] == (p, R.status(files[p]["format"], rows), len(content)), k
+
+
+def test_feed_results_do_not_depend_on_session_time_zone(spark):
+    path = sf_dir("0.01")
+
+    def snapshot():
+        return (sorted(map(tuple, P.feed_run_assignment(spark, path).collect())),
+                sorted(map(tuple, P.completion_events(spark, path).collect())),
+                sorted(map(tuple, P.processed_ledger(spark, path).collect())))
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
