@@ -266,3 +266,15 @@ GROUP BY x.g, x.i, x.x, x.n, x.h
 AGE_DENSITY_BY_SEX_SQL = _AGE_DENSITY_SQL.format(key="Sex", name="Sex", p=_PASSENGERS_SQL)
 AGE_DENSITY_BY_PERSON_SQL = _AGE_DENSITY_SQL.format(
     key="CASE WHEN Age < 12 THEN 'child' ELSE Sex END", name="person", p=_PASSENGERS_SQL)
+
+# Columns of the passenger list with their short type names, in table order.
+PASSENGER_COLUMNS = (("PassengerId", "bigint"), ("Survived", "int"), ("Pclass", "int"),
+                     ("Name", "string"), ("Sex", "string"), ("Age", "double"), ("SibSp", "int"),
+                     ("Parch", "int"), ("Ticket", "string"), ("Fare", "double"), ("Cabin", "string"),
+                     ("Embarked", "string"))
+
+PASSENGER_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS \"column\", '{t}' AS data_type, "
+    + (f"count(CASE WHEN NOT isnan({c}) THEN 1 END)" if t == "double" else f"count({c})")
+    + " AS non_null, count(*) AS n_rows FROM passengers"
+    for i, (c, t) in enumerate(PASSENGER_COLUMNS, start=1))

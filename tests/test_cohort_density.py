@@ -18,7 +18,7 @@ FOLDERS = ["sf0.01", "odd"]
 SQL_JOBS = [
     (P, "kernel_density"), (P, "kernel_density_normalized"), (P, "event_value_density"),
     (P, "kernel_bandwidths"), (P, "rug_marks"), (P, "scaled_kernel_curves"),
-    (C, "passenger_labels"), (C, "passenger_preview"), (C, "survival_by_port"),
+    (C, "passenger_profile"), (C, "passenger_labels"), (C, "passenger_preview"), (C, "survival_by_port"),
     (C, "survival_by_filled_port"), (C, "survival_by_class_sex"), (C, "survival_by_class_person"),
     (C, "age_by_class_person"), (C, "age_by_alone"), (C, "age_density_by_sex"),
     (C, "age_density_by_person"),
