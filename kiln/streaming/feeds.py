@@ -104,3 +104,77 @@ def ingested_ledger(spark: SparkSession, out: str) -> DataFrame:
 
 def ingested_outbox(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outbox")
+
+
+# ------------------------------------------------------------------ real landing folders
+
+def _batch_lines(batch: DataFrame) -> DataFrame:
+    """``(path, line_no, line)`` of a micro-batch of text rows; ``line_no``
+    rises down each file (split offset plus index within the split)."""
+    tagged = (batch.withColumn("pid", F.spark_partition_id())
+              .withColumn("mid", F.monotonically_increasing_id()))
+    firsts = tagged.groupBy("pid", "path", "block_start").agg(F.min("mid").alias("first_mid"))
+    return tagged.join(firsts, ["pid", "path", "block_start"]).select(
+        "path", (F.col("block_start") + F.col("mid") - F.col("first_mid")).alias("line_no"), "line")
+
+
+def _run_time(spark: SparkSession, out: str, batch_id: int):
+    """The run time of a batch: the clock when the batch first ran, kept in
+    ``out/batches`` so that a replay of the batch uses the same time."""
+    try:
+        known = spark.read.parquet(f"{out}/batches").filter(F.col("batch_id") == batch_id).collect()
+    except Exception:
+        known = []
+    if known:
+        return known[0]["run_ts"]
+    stamp = spark.range(1).select(F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")
+                                  .alias("run_ts"), F.lit(batch_id).cast("long").alias("batch_id"))
+    stamp.write.mode("append").parquet(f"{out}/batches")
+    return stamp.first()["run_ts"]
+
+
+def folder_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings: dict[str, str],
+                 ledger: DataFrame, out: str) -> None:
+    """Report on the files whose lines arrived in one micro-batch."""
+    run_ts = _run_time(spark, out, batch_id)
+    run = F.lit(run_ts).cast("timestamp_ntz")
+    lines = _batch_lines(batch)
+    listing = batch.select("path", "size_bytes", "modified_ts").distinct()
+    done = ledger.select("path").unionByName(_added_ledger(spark, out, batch_id))
+    tables = FeedTables(listing, lines, done.withColumn("advertiser", F.lit(None).cast("string")),
+                        settings)
+    pending = FD.feed_manifest(listing, settings["staging_prefix"]).join(done, "path", "left_anti")
+    pending = materialize(pending, "folder-pending")
+    docs = build_reports(tables, pending, ["advertiser", "end_date"])
+    reports = FD.with_report_names(docs, settings["target_prefix"], run).withColumn("run_ts", run) \
+        .select(*REPORT_COLUMNS)
+    reports = materialize(reports, "folder-reports")
+    _write_partition(reports, f"{out}/reports", batch_id)
+    _write_partition(FD.ledger_rows(pending, settings["processed_prefix"], run), f"{out}/ledger", batch_id)
+    events = FD.completion_events(reports, settings, run)
+    outbox = FD.fan_out(events, FD.destinations(settings.get("queues")))
+    _write_partition(events.join(outbox, "message_id"), f"{out}/outbox", batch_id)
+
+
+def start_folder_ingest(spark: SparkSession, folder: str, settings: dict[str, str], out: str,
+                        checkpoint: str, ledger: DataFrame | None = None) -> StreamingQuery:
+    """Stream a landing folder of CSV feed files: each file is read once (the
+    file source's checkpoint records consumed files), and each micro-batch is
+    reported as one run.  ``settings`` needs ``min_key_value``,
+    ``target_prefix``, ``processed_prefix`` and optionally ``queues`` and the
+    event labels; paths are made relative to ``folder``.  As with every file
+    source, zero-byte files yield no rows and are not reported."""
+    from kiln.sources.feeds import list_relative
+
+    settings = dict(settings, staging_prefix="")
+    ledger = ledger if ledger is not None else spark.createDataFrame([], "path string")
+    stream = (spark.readStream.format("text").option("recursiveFileLookup", True).load(folder)
+              .select(F.col("value").alias("line"),
+                      list_relative(F.col("_metadata.file_path"), folder).alias("path"),
+                      F.col("_metadata.file_block_start").alias("block_start"),
+                      F.col("_metadata.file_size").alias("size_bytes"),
+                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_ts")))
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, batch_id: folder_batch(spark, batch, batch_id, settings,
+                                                               ledger, out))
+            .trigger(availableNow=True).start())

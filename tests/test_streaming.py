@@ -71,3 +71,43 @@ def test_feed_ingest_restart_matches_batch_replay(spark, tmp_folder):
         runs.setdefault((adv, end), []).append(run)
     assert any(len(v) > 1 for v in runs.values())
     assert min(k[0] for k in want) == dt.datetime(2024, 7, 1, 8, 0)
+
+
+def test_folder_stream_reports_each_file_once(spark, tmp_folder):
+    import os
+
+    from tests.test_feeds import GOLDEN, _golden_tables
+
+    t = _golden_tables(spark)
+    landing, out, ckpt = f"{tmp_folder}/landing", f"{tmp_folder}/out", f"{tmp_folder}/ckpt"
+    os.makedirs(landing)
+    files = {r["path"].split("/", 1)[1]: [x["line"] for x in r["ls"]] for r in
+             t.lines.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("ls")).collect()}
+
+    def land(name):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write("".join(x + "\n" for x in files[name]))
+
+    late = "acme-analytics-all-totals-mom-counts-20240101-20240131.csv"
+    for name in files:
+        if name != late:
+            land(name)
+    settings = {"min_key_value": "200", "target_prefix": "out/", "processed_prefix": "done/",
+                "queues": "q1"}
+    SF.start_folder_ingest(spark, landing, settings, out, ckpt).awaitTermination()
+    first = SF.ingested_reports(spark, out).collect()
+    assert len(first) == 1
+    doc = json.loads(first[0]["document"])
+    assert doc["data"]["all"]["pages"] == GOLDEN["data"]["all"]["pages"]
+    assert "totals" not in doc["data"]["all"]
+    land(late)
+    SF.start_folder_ingest(spark, landing, settings, out, ckpt).awaitTermination()
+    SF.start_folder_ingest(spark, landing, settings, out, ckpt).awaitTermination()
+    reports = SF.ingested_reports(spark, out).collect()
+    assert len(reports) == 2
+    partial = [json.loads(r["document"]) for r in reports if r["report_name"] != first[0]["report_name"]
+               or r["run_ts"] != first[0]["run_ts"]]
+    assert partial and partial[0]["data"] == {"all": {"totals": GOLDEN["data"]["all"]["totals"]}}
+    # the zero-byte file yields no rows and two names are rejected: four files are consumed
+    ledger = SF.ingested_ledger(spark, out)
+    assert ledger.count() == ledger.select("path").distinct().count() == 4
