@@ -204,8 +204,11 @@ def clean_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def parsed_rows(lines: DataFrame, files: DataFrame, materialize: bool = True) -> DataFrame:
-    """Cleaned lines of ``files`` as CSV rows: ``(path, line_no, fields,
-    is_header, is_first_data, status, n_columns, n_data_rows)``.
+    """Cleaned lines of ``files`` as CSV rows: ``(path, line_no, field1,
+    field2, n_fields, fields, is_header, is_first_data, status, n_columns,
+    n_data_rows)``.  ``field1``/``field2`` are the first two fields and
+    ``fields`` (all fields) is kept only on header and first data rows, the
+    only rows that need more than two fields.
 
     The header is each file's first cleaned line and the first data row the
     next one: a per-file rank filter that keeps two rows per file and task
@@ -222,13 +225,18 @@ def parsed_rows(lines: DataFrame, files: DataFrame, materialize: bool = True) ->
     heads = first_two.groupBy("path").agg(F.min("line_no").alias("__h"),
                                           F.max(F.when(F.col("__r") == 2, F.col("line_no"))).alias("__d"))
     rows = clean.join(heads, "path").select(
-        "path", "line_no", split_csv(F.col("line")).alias("fields"),
+        "path", "line_no", split_csv(F.col("line")).alias("__f"),
         (F.col("line_no") == F.col("__h")).alias("is_header"),
         F.coalesce(F.col("line_no") == F.col("__d"), F.lit(False)).alias("is_first_data"))
+    rows = rows.select(
+        "path", "line_no", F.get(F.col("__f"), 0).alias("field1"), F.get(F.col("__f"), 1).alias("field2"),
+        F.size("__f").alias("n_fields"),
+        F.when(F.col("is_header") | F.col("is_first_data"), F.col("__f")).alias("fields"),
+        "is_header", "is_first_data")
     stats = rows.groupBy("path").agg(
-        F.max(F.when(F.col("is_header"), F.size("fields"))).alias("n_columns"),
+        F.max(F.when(F.col("is_header"), F.col("n_fields"))).alias("n_columns"),
         F.count(F.when(~F.col("is_header"), 1)).alias("n_data_rows"),
-        F.max(F.when(~F.col("is_header"), F.size("fields"))).alias("__widest"))
+        F.max(F.when(~F.col("is_header"), F.col("n_fields"))).alias("__widest"))
     stats = files.select("path", "format").join(stats, "path").select(
         "path", _status(F.col("format"), F.col("n_columns"), F.col("n_data_rows"), F.col("__widest"))
         .alias("status"), F.col("n_columns").cast("int").alias("n_columns"), "n_data_rows")
@@ -282,9 +290,9 @@ def key_value_rows(rows: DataFrame) -> DataFrame:
     key (empty or a missing-value token) is null, and a value that is not a
     decimal number is null."""
     kv = rows.filter((F.col("status") == KEY_VALUE) & ~F.col("is_header"))
-    key = F.get(F.col("fields"), 0)
+    key = F.col("field1")
     return kv.select("path", F.when(~is_missing(key), key).alias("key"),
-                     decimal_value(F.get(F.col("fields"), 1)).alias("value"))
+                     decimal_value(F.col("field2")).alias("value"))
 
 
 def positive_entries(kv: DataFrame) -> DataFrame:
