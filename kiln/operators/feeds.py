@@ -210,38 +210,56 @@ def parsed_rows(lines: DataFrame, files: DataFrame, materialize: bool = True) ->
     ``fields`` (all fields) is kept only on header and first data rows, the
     only rows that need more than two fields.
 
-    The header is each file's first cleaned line and the first data row the
-    next one: a per-file rank filter that keeps two rows per file and task
-    before any shuffle, so no file is ever gathered in one task.  Each row
-    also carries its file's status (see ``file_status``), from a per-file
-    aggregation joined back.
-
-    The rows feed several branches (status, key/value, counts and
-    placeholder entries); with ``materialize`` they are parsed once and
-    written as a table in the work folder that every branch reads."""
+    The work is split in two tables:
+
+    * the cleaned lines, deduplicated and split once: ``(path, line_no,
+      line, field1, field2, n_fields)``;
+    * one row per file: its header and first data line numbers (the file's
+      two smallest line numbers, from a per-file rank filter that keeps two
+      rows per file and task before any shuffle, so no file is gathered in
+      one task), its width, number of data rows and status (see
+      ``file_status``).
+
+    The result joins the two on ``path``.  With ``materialize`` both are
+    written as tables in the work folder, so the deduplication and the split
+    run once however many branches (status, key/value, counts, placeholder
+    entries) read the rows, and each branch reads only its columns."""
     clean = clean_lines(lines, files)
-    first_two = clean.select("path", "line_no").withColumn(
+    fields = split_csv(F.col("line"))
+    split = clean.select("path", "line_no", "line", F.get(fields, 0).alias("field1"),
+                         F.get(fields, 1).alias("field2"), F.size(fields).alias("n_fields"))
+    if materialize:
+        split = written(split, "feed-lines")
+    per_file = _per_file(split, files)
+    if materialize:
+        per_file = written(per_file, "feed-file-stats")
+    rows = split.join(per_file, "path")
+    is_header = F.col("line_no") == F.col("__h")
+    is_first = F.coalesce(F.col("line_no") == F.col("__d"), F.lit(False))
+    return rows.select(
+        "path", "line_no", "field1", "field2", "n_fields",
+        F.when(is_header | is_first, split_csv(F.col("line"))).alias("fields"),
+        is_header.alias("is_header"), is_first.alias("is_first_data"),
+        "status", "n_columns", "n_data_rows")
+
+
+def _per_file(split: DataFrame, files: DataFrame) -> DataFrame:
+    """``(path, __h, __d, status, n_columns, n_data_rows)`` for every file
+    with at least one cleaned line: header line ``__h``, first data line
+    ``__d`` (null without data rows) and the file's status."""
+    first_two = split.select("path", "line_no").withColumn(
         "__r", F.row_number().over(Window.partitionBy("path").orderBy("line_no"))).filter(F.col("__r") <= 2)
     heads = first_two.groupBy("path").agg(F.min("line_no").alias("__h"),
                                           F.max(F.when(F.col("__r") == 2, F.col("line_no"))).alias("__d"))
-    rows = clean.join(heads, "path").select(
-        "path", "line_no", split_csv(F.col("line")).alias("__f"),
-        (F.col("line_no") == F.col("__h")).alias("is_header"),
-        F.coalesce(F.col("line_no") == F.col("__d"), F.lit(False)).alias("is_first_data"))
-    rows = rows.select(
-        "path", "line_no", F.get(F.col("__f"), 0).alias("field1"), F.get(F.col("__f"), 1).alias("field2"),
-        F.size("__f").alias("n_fields"),
-        F.when(F.col("is_header") | F.col("is_first_data"), F.col("__f")).alias("fields"),
-        "is_header", "is_first_data")
-    stats = rows.groupBy("path").agg(
-        F.max(F.when(F.col("is_header"), F.col("n_fields"))).alias("n_columns"),
-        F.count(F.when(~F.col("is_header"), 1)).alias("n_data_rows"),
-        F.max(F.when(~F.col("is_header"), F.col("n_fields"))).alias("__widest"))
-    stats = files.select("path", "format").join(stats, "path").select(
-        "path", _status(F.col("format"), F.col("n_columns"), F.col("n_data_rows"), F.col("__widest"))
-        .alias("status"), F.col("n_columns").cast("int").alias("n_columns"), "n_data_rows")
-    rows = rows.join(stats, "path")
-    return written(rows, "feed-rows") if materialize else rows
+    header = F.col("line_no") == F.col("__h")
+    stats = split.select("path", "line_no", "n_fields").join(heads, "path").groupBy("path", "__h", "__d").agg(
+        F.max(F.when(header, F.col("n_fields"))).alias("n_columns"),
+        F.count(F.when(~header, 1)).alias("n_data_rows"),
+        F.max(F.when(~header, F.col("n_fields"))).alias("__widest"))
+    return files.select("path", "format").join(stats, "path").select(
+        "path", "__h", "__d",
+        _status(F.col("format"), F.col("n_columns"), F.col("n_data_rows"), F.col("__widest")).alias("status"),
+        F.col("n_columns").cast("int").alias("n_columns"), "n_data_rows")
 
 
 def _status(fmt: Column, n_cols: Column, n_data: Column, widest: Column) -> Column:
