@@ -2,54 +2,50 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints and intermediate tables.
+    """The shared folder for intermediate tables.
 
-    The folder is the cluster's ``spark.checkpoint.dir``.  When it is unset
-    and the session runs in local mode (one machine, as in tests), a fresh
-    folder is made and registered as the checkpoint folder.  On a cluster
-    an unset folder is an error, because a machine-local folder would not
-    survive the loss of that machine.
+    It is the cluster's ``spark.checkpoint.dir``; where that is unset, a
+    sub-folder of the warehouse, which every executor can reach as well.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="kiln-work-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    configured = (spark.sparkContext.getCheckpointDir()
+                  or spark.conf.get(CHECKPOINT_CONF, None))
+    if configured:
+        return configured.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/kiln-work"
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique sub-folder of the work folder for one run's output."""
-    import uuid
+    """A new, unique sub-folder of the work folder for one run's output.
 
-    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    The folder is registered for removal when the session's JVM ends.
+    """
+    path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(target)  # only an existing path can be registered
+    fs.deleteOnExit(target)
+    return path
 
 
-def materialize(df, name: str):
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder under the work
     folder and return a DataFrame reading it back.
 
     Used where several branches of a job read the same intermediate rows:
     they all read one written copy (columnar, so each branch reads only the
     columns it needs), and the lineage is cut, so a lost executor re-reads
-    the copy instead of recomputing the upstream job.
+    the copy instead of recomputing the upstream job.  The copy goes when the
+    session's JVM ends.
     """
     spark = df.sparkSession
-    path = scratch_dir(spark, name)
+    path = scratch_dir(spark, name) + "/rows"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
