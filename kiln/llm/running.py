@@ -19,10 +19,10 @@ def running_start(rows: DataFrame, by: list[str], bucket: Column, order: list[st
     keys = [*by, "_bucket"]
     earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = (tagged.groupBy(*keys).agg(F.sum(amount).alias("_sum"))
-              .select(*keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+              .select(*keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+              .toDF(*[f"_key{i}" for i in range(len(keys))], "_before"))
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     placed = tagged.withColumn("_inside", F.coalesce(F.sum(amount).over(within), F.lit(0)))
-    same = [placed[k].eqNullSafe(totals[k]) for k in keys]
-    joined = placed.join(totals, same)
-    return joined.select(*[placed[c] for c in rows.columns],
-                         (F.col("_inside") + F.col("_before")).cast("long").alias(name))
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    return (placed.join(totals, same)
+            .select(*rows.columns, (F.col("_inside") + F.col("_before")).cast("long").alias(name)))
