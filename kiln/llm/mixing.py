@@ -10,9 +10,12 @@ source is used up.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from kiln.runtime import materialize
 
 _GOLDEN = (5 ** 0.5 - 1) / 2
 _PARTS = 4096
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def word_count(text: Column) -> Column:
@@ -28,6 +32,19 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its ``count``-th word; all of it if it has no more."""
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, counts: pd.Series) -> pd.Series:
+        def of(text: str, n: int) -> str:
+            ends = [m.end() for m in islice(_WORD.finditer(text), n + 1)]
+            return text if len(ends) <= n else text[:ends[n - 1]]
+        return pd.Series([of(t, n) for t, n in zip(texts, counts, strict=True)])
+
+    whole = word_count(text) == count
+    return F.when(whole, text).otherwise(cut(F.when(~whole, text).otherwise(F.lit("")), count))
+
+
 def target_sizes(sizes: dict[str | None, int], weights: Sequence[float],
                  most_repeats: float) -> dict[str | None, float]:
     """Words to take from each source: all words of the corpus, shared by weight.

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm import (exact_search, licenses, line_dedup, mixing, nearest, packing, sharding,
-                      simhash)
+                      simhash, toxicity)
 
 SHARDS = 16
 WINDOW = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,12 @@ def frequent_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     kept = line_dedup.drop_lines(sized, bitmaps)
     return kept.select("doc_id", "n_lines", F.col("_dropped").alias("n_dropped"),
                        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity with a model of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    model = toxicity.train(toxicity.examples(documents, _table(spark, folder, "labels")))
+    scored = documents.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
+                              toxicity.score(documents, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
