@@ -22,6 +22,14 @@ from pyspark.sql import functions as F
 
 from kiln.runtime import materialize
 
+#: Common insults in English, German, French and Spanish: voters from the
+#: start, unless the examples speak against them.
+INSULTS = (
+    "arschloch", "bastard", "blöd", "clown", "connard", "crétin", "disgusting", "dumb", "dumm",
+    "estúpido", "fool", "garbage", "idiot", "idiota", "imbécile", "imbécil", "jerk", "loser",
+    "moron", "pathetic", "pendejo", "salaud", "scum", "stupid", "stupide", "trash", "trottel",
+    "ugly", "useless", "vermin", "worthless",
+)
 _WORD = re.compile(r"[^\W\d_]{3,}")
 #: Lengths of the word beginnings that serve as patterns.
 _BEGINNINGS = (4, 5, 6)
@@ -100,14 +108,14 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 1.0,
 
 
 def train(examples: DataFrame, max_examples: int = 20_000, max_voters: int = 400,
-          min_evidence: float = 14.0, min_accuracy: float = 0.8) -> Model:
+          min_evidence: float = 14.0, min_accuracy: float = 0.95) -> Model:
     """Fit a model to ``examples``: ``id``, ``text`` and ``toxic`` (0 or 1).
 
     At most ``max_examples`` rows are used, taken in the order of a hash of the
     id and text; rows without a label are left out.  A voter is
     taken if ``min_accuracy`` of the texts that hold it are toxic, and if that
     would arise by accident with a chance of about exp(-``min_evidence``), so
-    that rare words of clean texts are no voters.
+    that rare words of clean texts are no voters.  Known insults need no such proof.
     Without toxic examples every score is near 0.
     """
     labelled = examples.where(F.col("toxic").isNotNull())
@@ -132,7 +140,7 @@ def train(examples: DataFrame, max_examples: int = 20_000, max_voters: int = 400
     evidence = (F.col("toxic") * F.log(part / share) + F.when(F.col("clean") > 0, F.col("clean")
                 * F.log((1 - part) / (1 - share))).otherwise(0.0))
     picked = (counts.where((F.col("toxic") > 0) & (part >= min_accuracy)).withColumn("evidence", evidence)
-              .where(F.col("evidence") >= min_evidence)
+              .where((F.col("evidence") >= min_evidence) | F.col("voter").isin(*INSULTS))
               .orderBy(F.desc("evidence"), "voter").limit(max_voters))
     voters = [r["voter"] for r in picked.collect()]
     if not voters:
