@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import (exact_search, licenses, line_dedup, mixing, nearest, packing, sharding,
-                      simhash, toxicity)
+from kiln.llm import (exact_search, licenses, line_dedup, mixing, nearest, packing,
+                      repeated_spans, sharding, simhash, toxicity)
 
 SHARDS = 16
 WINDOW = 2048
@@ -55,6 +55,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove what 50-byte strings of earlier documents cover from all documents."""
+    cut = repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"), length=50)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return (cut.withColumn("n_removed", gone)
+            .select("doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed",
+                    F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose fingerprints of 4-word shingles differ in at most 4 bits."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, distance=4)
