@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from kiln.runtime import materialize
 
 #: Bytes of text whose runs one task compares.
-PART_BYTES = 64 << 20
+PART_BYTES = 16 << 20
+#: Bytes of text that a task works on at a time; a longer text is taken whole.
+_SLICE = 4 << 20
 _CHUNK = 1 << 20
 _GRAM = 24
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
@@ -121,6 +123,17 @@ def find_runs(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded size."""
+    for batch in batches:
+        _, ends = _bytes_of(batch.column("text"))
+        first, begin = 0, 0
+        while first < len(ends):
+            last = max(first + 1, int(np.searchsorted(ends, begin + _SLICE, side="right")))
+            yield batch.slice(first, last - first)
+            first, begin = last, int(ends[last - 1])
+
+
 def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Slices of an array as binary values."""
     values = np.ascontiguousarray(values)
@@ -234,7 +247,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, part_bytes: in
     parts = -(-size // part_bytes) or 1
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             runs = find_runs(*_bytes_of(batch.column("text")), length)
             part = _part(runs["anchor"], parts)
             order = np.argsort(part, kind="stable")
@@ -244,7 +257,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, part_bytes: in
                                                 **_split48(runs["content"]), "doc": doc}, np.int32)
 
     def send_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             data, ends = _bytes_of(batch.column("text"))
             runs = find_runs(data, ends, length)
             marks, row = _marks(batch.column("marks"), "<u8")
@@ -265,7 +278,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, part_bytes: in
             yield packed.append_column("text", _binary(text, bounds))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             data, ends = _bytes_of(batch.column("text"))
             runs = find_runs(data, ends, length)
             keys = _keys(runs["row"], runs["content"])
