@@ -55,19 +55,19 @@ def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> Da
     source's share one document may be cut.  Documents without words have no
     weight and are left out.
     """
-    words = mixing.word_count(F.col("text"))
-    rows = documents.select(F.struct("doc_id", F.xxhash64("text").alias("body")).alias("doc"),
-                            "source", words.alias("size"))
+    rows = materialize(documents.select(
+        F.struct("doc_id", F.xxhash64("text").alias("body")).alias("doc"), "source",
+        mixing.word_count(F.col("text")).alias("size")), "document-sizes")
     targets = mixing.source_targets(rows, queries.SOURCE_WEIGHTS, queries.MOST_REPEATS)
-    taken = (mixing.mix_sources(rows, targets).groupBy("doc", "pass")
+    taken = (mixing.mix_sources(rows, targets).groupBy("doc", "size", "pass")
              .agg(F.sum("n_words").alias("_words"))
-             .select(F.col("doc.doc_id").alias("_id"), F.col("doc.body").alias("_body"), "_words"))
+             .select(F.col("doc.doc_id").alias("_id"), F.col("doc.body").alias("_body"),
+                     F.when(F.col("_words") < F.col("size"), F.col("_words")).alias("_words")))
     joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))
                             & (F.xxhash64("text") == F.col("_body")))
-    text = mixing.first_words(F.col("text"), F.col("_words"))
     kind = documents.schema["n_chars"].dataType
-    return (joined.withColumn("text", text).select(documents.columns)
-            .withColumn("n_chars", F.length("text").cast(kind)))
+    return (joined.withColumn("text", mixing.first_words(F.col("text"), F.col("_words")))
+            .select(documents.columns).withColumn("n_chars", F.length("text").cast(kind)))
 
 
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

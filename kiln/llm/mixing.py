@@ -33,16 +33,15 @@ def word_count(text: Column) -> Column:
 
 
 def first_words(text: Column, count: Column) -> Column:
-    """A text up to the end of its ``count``-th word; all of it if it has no more."""
+    """A text up to the end of its ``count``-th word; all of it where ``count`` is null."""
     @F.pandas_udf("string")
     def cut(texts: pd.Series, counts: pd.Series) -> pd.Series:
-        def of(text: str, n: int) -> str:
-            ends = [m.end() for m in islice(_WORD.finditer(text), n + 1)]
-            return text if len(ends) <= n else text[:ends[n - 1]]
-        return pd.Series([of(t, n) for t, n in zip(texts, counts, strict=True)])
+        def end(t: str, n: int) -> int:
+            return next(islice(_WORD.finditer(t), n - 1, None)).end() if n else 0
+        return pd.Series([t[:end(t, n)] for t, n in zip(texts, counts, strict=True)], dtype="object")
 
-    whole = word_count(text) == count
-    return F.when(whole, text).otherwise(cut(F.when(~whole, text).otherwise(F.lit("")), count))
+    cut_text = cut(F.when(count.isNull(), "").otherwise(text), F.coalesce(count, F.lit(0)))
+    return F.when(count.isNull(), text).otherwise(cut_text)
 
 
 def target_sizes(sizes: dict[str | None, int], weights: Sequence[float],
@@ -105,8 +104,8 @@ def mix_sources(documents: DataFrame, targets: DataFrame, seed: int = 0,
 
     ``documents`` has ``doc`` (an identifier of any type), ``source`` and
     ``size`` in words; ``targets`` comes from ``source_targets``.  Returns the
-    pieces of the mix: ``slot``, ``doc``, ``source``, ``pass`` (0 for the first
-    use of the document), ``first_word`` and ``n_words``.  Each source gives its target to
+    pieces of the mix: ``slot``, ``doc``, ``source``, ``size``, ``pass`` (0 for the
+    first use of the document), ``first_word`` and ``n_words``.  Each source gives its target to
     the word; its last slot is longer or shorter for that.  Documents without
     words give no piece.  The same rows and seed give the same mix.
     """
@@ -132,5 +131,5 @@ def mix_sources(documents: DataFrame, targets: DataFrame, seed: int = 0,
     named = slots.toDF(*["_slot_source" if c == "source" else c for c in slots.columns])
     return (pieces.join(named, (pieces["rank"] == named["rank"])
                         & F.col("source").eqNullSafe(F.col("_slot_source")))
-            .select("slot", "doc", "source", "pass", F.expr("low - from").alias("first_word"),
+            .select("slot", "doc", "source", "size", "pass", F.expr("low - from").alias("first_word"),
                     F.expr("high - low").alias("n_words")))

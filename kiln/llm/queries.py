@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm import (exact_search, licenses, line_dedup, mixing, nearest, packing,
                       repeated_spans, sharding, simhash, toxicity)
+from kiln.runtime import materialize
 
 SHARDS = 16
 WINDOW = 2048
@@ -79,8 +80,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents to fixed source weights; tell how much of each is taken."""
-    documents = _table(spark, folder, "documents").select(
-        F.col("doc_id").alias("doc"), "source", mixing.word_count(F.col("text")).alias("size"))
+    documents = materialize(_table(spark, folder, "documents").select(
+        F.col("doc_id").alias("doc"), "source", mixing.word_count(F.col("text")).alias("size")),
+        "document-sizes")
     targets = mixing.source_targets(documents, SOURCE_WEIGHTS, MOST_REPEATS)
     taken = (mixing.mix_sources(documents, targets).groupBy("doc")
              .agg(F.sum("n_words").alias("taken")).withColumnRenamed("doc", "_doc"))

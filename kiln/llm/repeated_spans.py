@@ -165,7 +165,22 @@ def _joined48(table: pa.Table) -> np.ndarray:
     return (_unpacked(table, "high", "<u2").astype(np.uint64) << np.uint64(32)) | _unpacked(table, "low", "<u4")
 
 
-def _compare_runs(table: pa.Table) -> pa.Table:
+def _to_documents(doc: np.ndarray, marks: np.ndarray, parts: int) -> pa.Table:
+    """Pack what was found about documents by the task that gathers it."""
+    home = _part(doc.view(np.uint64) * _ODD[0], parts)
+    order = np.argsort(home, kind="stable")
+    return pa.Table.from_batches([
+        _by_key(home[order], "home", {"doc": doc[order], "marks": marks[order]}, np.int32)])
+
+
+def _gather(table: pa.Table, kind: str) -> pa.Table:
+    """One row per document with all that was found about it."""
+    doc, marks = _unpacked(table, "doc", "<i8"), _unpacked(table, "marks", kind)
+    order = np.argsort(doc, kind="stable")
+    return pa.Table.from_batches([_by_key(doc[order], "doc", {"marks": marks[order]})])
+
+
+def _compare_runs(table: pa.Table, parts: int) -> pa.Table:
     """Which runs an earlier document has, and which stay open."""
     anchor, content, doc = _unpacked(table, "anchor", "<u4"), _joined48(table), _unpacked(table, "doc", "<i8")
     order = np.lexsort((doc, content, anchor))
@@ -181,13 +196,12 @@ def _compare_runs(table: pa.Table) -> pa.Table:
     is_open = np.zeros(len(doc), dtype=bool)
     is_open[first[several[group]]] = True
     chosen = np.flatnonzero(gone | is_open)
-    chosen = chosen[np.argsort(doc[chosen], kind="stable")]
     # The highest bit tells open runs from removed ones.
     marks = content[chosen] | (is_open[chosen].astype(np.uint64) << np.uint64(63))
-    return pa.Table.from_batches([_by_key(doc[chosen], "doc", {"marks": marks})])
+    return _to_documents(doc[chosen], marks, parts)
 
 
-def _compare_suffixes(table: pa.Table, length: int) -> pa.Table:
+def _compare_suffixes(table: pa.Table, length: int, parts: int) -> pa.Table:
     """Strings of open runs that an earlier document has, as
     (content of the run, first and last string) triples."""
     doc, content = _unpacked(table, "doc", "<i8"), _unpacked(table, "content", "<u8")
@@ -211,9 +225,7 @@ def _compare_suffixes(table: pa.Table, length: int) -> pa.Table:
     low = at[breaks]
     high = at[np.r_[breaks[1:], True]] if len(at) else at
     triples = np.stack([content[run[low]], place[low].astype(np.uint64), place[high].astype(np.uint64)], axis=1)
-    by_doc = np.argsort(doc[run[low]], kind="stable")
-    packed = np.ascontiguousarray(triples[by_doc]).view("V24").ravel()
-    return pa.Table.from_batches([_by_key(doc[run[low]][by_doc], "doc", {"spans": packed})])
+    return _to_documents(doc[run[low]], np.ascontiguousarray(triples).view("V24").ravel(), parts)
 
 
 def _keys(row: np.ndarray, content: np.ndarray) -> np.ndarray:
@@ -222,8 +234,8 @@ def _keys(row: np.ndarray, content: np.ndarray) -> np.ndarray:
 
 
 def _marks(column: pa.Array, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """Packed values of a list<binary> column, and the row of each."""
-    rows = [b"".join(x or ()) for x in column.to_pylist()]
+    """Packed values of a binary column, and the row of each."""
+    rows = [x or b"" for x in column.to_pylist()]
     values = np.frombuffer(b"".join(rows), dtype=kind)
     return values, np.repeat(np.arange(len(rows)), [len(r) // values.itemsize for r in rows])
 
@@ -317,15 +329,19 @@ def remove_repeated_spans(documents: DataFrame, length: int = 50, part_bytes: in
                 names=["doc", "kept", "removed"])
 
     packed = "part int, anchor binary, low binary, high binary, doc binary"
-    marks = materialize(rows.mapInArrow(send_runs, packed).groupBy("part")
-                        .applyInArrow(_compare_runs, "doc long, marks binary"), "run-marks")
-    by_doc = marks.groupBy("doc").agg(F.collect_list("marks").alias("marks"))
-    spans = materialize(
-        rows.join(by_doc, "doc").select("doc", "text", "marks")
+    found = "home int, doc binary, marks binary"
+
+    def per_document(packed: DataFrame, kind: str, name: str) -> DataFrame:
+        return materialize(packed.groupBy("home").applyInArrow(
+            lambda t: _gather(t, kind), "doc long, marks binary"), name)
+
+    marks = per_document(rows.mapInArrow(send_runs, packed).groupBy("part")
+                         .applyInArrow(lambda t: _compare_runs(t, parts), found), "<u8", "run-marks")
+    spans = per_document(
+        rows.join(marks, "doc").select("doc", "text", "marks")
         .mapInArrow(send_open, "part int, doc binary, content binary, size binary, text binary")
-        .groupBy("part").applyInArrow(lambda t: _compare_suffixes(t, length), "doc long, spans binary"),
-        "span-marks")
-    spans = spans.groupBy("doc").agg(F.collect_list("spans").alias("spans"))
-    result = (rows.join(by_doc, "doc", "left").join(spans, "doc", "left").select("doc", "text", "marks", "spans")
+        .groupBy("part").applyInArrow(lambda t: _compare_suffixes(t, length, parts), found),
+        "V24", "span-marks").withColumnRenamed("marks", "spans")
+    result = (rows.join(marks, "doc", "left").join(spans, "doc", "left").select("doc", "text", "marks", "spans")
               .mapInArrow(cut, "doc long, kept binary, removed array<struct<start: long, end: long>>"))
     return result.select(F.nullif("doc", F.lit(_NO_ID)).alias(id_col), "kept", "removed")
