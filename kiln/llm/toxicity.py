@@ -129,7 +129,7 @@ def train(examples: DataFrame, max_examples: int = 20_000, max_voters: int = 400
             for text, label in zip(frame["text"], frame["toxic"], strict=True):
                 (toxic if label else clean).update(traits(text))
             names = list(toxic.keys() | clean.keys())
-            yield pd.DataFrame({"voter": names, "toxic": [toxic[v] for v in names],
+            yield pd.DataFrame({"voter": pd.Series(names, dtype=object), "toxic": [toxic[v] for v in names],
                                 "clean": [clean[v] for v in names]})
 
     n_toxic, n = sample.agg(F.count_if(F.col("toxic") != 0), F.count(F.lit(1))).first()
