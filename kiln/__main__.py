@@ -2,6 +2,8 @@
 
     python -m kiln <job> <tables folder> <output folder> [--format parquet|json|csv]
     python -m kiln --list
+    python -m kiln run-feeds <landing folder> <output folder> --run-time "2024-07-01 08:00:00"
+                   [--set min_key_value=200 --set queues=a,b ...]
 
 ``<job>`` is ``module.function`` of ``kiln.plans`` or ``kiln.streaming``
 (for example ``words.word_frequencies`` or ``feeds.feed_reports``).
@@ -39,11 +41,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--run-time", help="run-feeds: the time of the run, in UTC")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="run-feeds: a job setting")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
         print("\n".join(sorted(available)))
         return 0
+    if args.job == "run-feeds":
+        if not args.tables or not args.output or not args.run_time:
+            parser.error("run-feeds needs the landing folder, an output folder and --run-time")
+        from pyspark.sql import SparkSession
+
+        from kiln.plans.feeds import run_folder_job
+
+        spark = SparkSession.builder.appName("kiln run-feeds").getOrCreate()
+        settings = dict(s.split("=", 1) for s in args.set)
+        print(run_folder_job(spark, args.tables, args.output, args.run_time, settings), "reports")
+        return 0
     if args.job not in available or not args.tables or not args.output:
         parser.error("give a listed job, the tables folder and an output folder")
     from pyspark.sql import SparkSession

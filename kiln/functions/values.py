@@ -10,7 +10,8 @@ from kiln.sources.csv import MISSING_TOKENS
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+# An integer: its minus sign and its digits without leading zeros are captured.
+INTEGER_PATTERN = r"^(?:\+|(-))?0*(\d+)$"
 
 
 def is_missing(field: Column) -> Column:
@@ -20,16 +21,16 @@ def is_missing(field: Column) -> Column:
 
 def decimal_value(field: Column) -> Column:
     """The field as a double when it is a decimal number (spaces around it are
-    ignored), else null."""
+    ignored) that a double can hold, else null."""
     t = F.trim(field)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def json_number(value: Column) -> Column:
     """A double as JSON number text; whole numbers are written as integers."""
-    whole = (value == F.floor(value)) & (F.abs(value) < F.lit(9.0e15))
     return F.when(value.isNull(), F.lit("null")) \
-        .when(whole, value.cast("bigint").cast("string")) \
+        .when(value % 1 == 0, F.format_string("%.0f", value + F.lit(0.0))) \
         .otherwise(value.cast("string"))
 
 
@@ -42,9 +43,9 @@ def json_string(text: Column) -> Column:
 def json_leaf(field: Column) -> Column:
     """A CSV field as JSON text: integer, number, null or string."""
     t = F.trim(field)
-    as_long = F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
-    as_double = decimal_value(field)
+    integer = F.regexp_replace(t, INTEGER_PATTERN, "$1$2")
+    number = t.rlike(DECIMAL_PATTERN)
     return (F.when(is_missing(field), F.lit("null"))
-            .when(as_long.isNotNull(), as_long.cast("string"))
-            .when(as_double.isNotNull(), json_number(as_double))
+            .when(t.rlike(INTEGER_PATTERN), integer)
+            .when(number, json_number(decimal_value(field)))
             .otherwise(json_string(field)))

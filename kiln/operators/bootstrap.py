@@ -1,59 +1,42 @@
 """Group means with percentile bootstrap intervals.
 
-The bootstrap is a Poisson bootstrap: in each replicate every row gets an
-independent Poisson(1) weight, and the replicate mean is the weighted mean.
-Rows with the same group and value are interchangeable, and a sum of ``m``
-independent Poisson(1) weights is Poisson(m), so the job first counts each
-distinct (group, value) -- one partial-then-final aggregation over the whole
-table -- and then draws one Poisson(m) weight per distinct value and
-replicate.  The replicate work therefore depends on the number of distinct
-values, not on the number of rows.
-
-Weights come from a hash of (group, value, replicate, seed), so results are
-reproducible and independent of partitioning.  For ``m`` up to
-``EXACT_UP_TO`` each of the ``m`` copies gets its own Poisson(1) draw (an
-exact Poisson(m) total); above it, one draw from the normal approximation
-N(m, m), rounded and clipped at 0, stands for all copies.
+The rows of a group are put in random order and folded into at most
+``BLOCKS`` blocks, of which only the sum and the number of values are kept.
+Every replicate draws as many blocks as there are, with replacement, and takes
+the mean of what it drew.  A group with no more rows than blocks is resampled
+row by row; a larger one costs no more than that, and its interval differs
+little, since blocks of random rows vary as the rows do.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_UP_TO = 30
-_MAX_POISSON1 = 12
-
-
-def _poisson1_cdf() -> list[float]:
-    """Cumulative probabilities P(X <= k) of Poisson(1), k = 0..11."""
-    out, term, total = [], math.exp(-1.0), 0.0
-    for k in range(_MAX_POISSON1):
-        total += term
-        out.append(total)
-        term /= (k + 1)
-    return out
+from kiln.operators.positions import positions
 
+BLOCKS = 1000
+_CHUNKS = 32
+_SPAN = 1 << 16
 
-def _uniform(*parts: Column) -> Column:
-    bits = F.xxhash64(*parts).bitwiseAND(F.lit((1 << 53) - 1))
-    return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 53))
 
+def _blocks(df: DataFrame, by: list[str], value: str, seed: int) -> DataFrame:
+    """Per group: its blocks, as an array of (block, sum, number of values).
 
-def _poisson1_from_uniform(u: str) -> Column:
-    """Inverse CDF of Poisson(1) applied to the uniform column ``u``."""
-    branches = " ".join(f"WHEN {u} < {c!r} THEN {k}" for k, c in enumerate(_poisson1_cdf()))
-    return F.expr(f"CASE {branches} ELSE {_MAX_POISSON1} END")
-
-
-def normal_poisson(m: Column, u1: Column, u2: Column) -> Column:
-    """A Poisson(m) draw by the normal approximation N(m, m), for large m,
-    from two independent uniforms (Box-Muller)."""
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    return F.greatest(F.lit(0.0), F.round(m + F.sqrt(m.cast("double")) * z)).cast("long")
+    Equal values are numbered, so that a hash of value and number puts the rows
+    in the same random order however they are partitioned.
+    """
+    counted = df.groupBy(*by, F.col(value).cast("double").alias("__v")).agg(F.count(F.lit(1)).alias("__m"))
+    copies = (counted.withColumn("__i", F.explode(F.expr(f"sequence(0L, (__m - 1) div {_SPAN})")))
+              .withColumn("__j", F.explode(F.expr(
+                  f"sequence(0L, least({_SPAN} - 1L, __m - 1 - __i * {_SPAN}))")))
+              .select(*by, "__v", F.xxhash64("__v", "__i", "__j", F.lit(seed)).alias("__r")))
+    return (positions(copies, ["__r"], by=by, name="__p")
+            .groupBy(*by, ((F.col("__p") - 1) % BLOCKS).alias("b"))
+            .agg(F.sum("__v").alias("s"), F.count(F.lit(1)).alias("n"))
+            .groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("b", "s", "n"))).alias("__blocks")))
 
 
 def group_mean_ci(df: DataFrame, by: Sequence[str], value: str, level: float = 0.95,
@@ -64,40 +47,21 @@ def group_mean_ci(df: DataFrame, by: Sequence[str], value: str, level: float = 0
     Rows with a null ``value`` are left out.  ``lo <= mean <= hi`` always.
     """
     by = list(by)
-    rows = df.filter(F.col(value).isNotNull())
-    # Each group and each distinct value is hashed once; the replicate rows
-    # then carry only longs and ints.
-    group_key = F.xxhash64(*[F.coalesce(F.col(b).cast("string"), F.lit("\u0000")) for b in by]) \
-        if by else F.lit(0).cast("long")
-    counted = (rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__m"))
-               .withColumn("__g", group_key))
-    counted = counted.withColumn("__s", F.xxhash64(F.col("__g"), F.col(value)))
-    point = counted.groupBy(*by, "__g").agg(
-        F.sum("__m").alias("n"),
-        (F.sum(F.col("__m") * F.col(value)) / F.sum("__m")).alias("mean"))
-    replicate = F.explode(F.sequence(F.lit(1), F.lit(n_boot))).alias("__b")
-    # Few copies of a value: one Poisson(1) weight per copy and replicate.
-    few = (counted.filter(F.col("__m") <= EXACT_UP_TO)
-           .select("__g", "__s", value,
-                   F.explode(F.sequence(F.lit(1), F.col("__m").cast("int"))).alias("__j"))
-           .select("__g", "__s", value, "__j", replicate)
-           .withColumn("__u", _uniform(F.col("__s"), F.col("__j"), F.col("__b"), F.lit(seed))))
-    few = few.select("__g", value, "__b", _poisson1_from_uniform("__u").cast("long").alias("__w"))
-    # Many copies: one Poisson(m) weight per value and replicate.
-    many = (counted.filter(F.col("__m") > EXACT_UP_TO).select("__g", "__s", value, "__m", replicate)
-            .withColumn("__u1", _uniform(F.col("__s"), F.col("__b"), F.lit(seed), F.lit(-1)))
-            .withColumn("__u2", _uniform(F.col("__s"), F.col("__b"), F.lit(seed), F.lit(-2))))
-    many = many.select("__g", value, "__b",
-                       normal_poisson(F.col("__m"), F.col("__u1"), F.col("__u2")).alias("__w"))
-    reps = few.unionByName(many)
-    means = (reps.groupBy("__g", "__b")
-             .agg(F.sum(F.col("__w") * F.col(value)).alias("__sw"), F.sum("__w").alias("__w"))
-             .filter(F.col("__w") > 0)
-             .select("__g", (F.col("__sw") / F.col("__w")).alias("__mean")))
-    alpha = (1.0 - level) / 2.0
-    bounds = means.groupBy("__g").agg(
-        F.percentile("__mean", F.array(F.lit(alpha), F.lit(1.0 - alpha))).alias("__q"))
-    return point.join(bounds, "__g", "left").select(
-        *by, "n", "mean",
-        F.least(F.coalesce(F.col("__q")[0], F.col("mean")), F.col("mean")).alias("lo"),
-        F.greatest(F.coalesce(F.col("__q")[1], F.col("mean")), F.col("mean")).alias("hi"))
+    groups = _blocks(df.where(F.col(value).isNotNull()), by, value, seed)
+    total = lambda field, zero: F.aggregate(f"__blocks.{field}", zero, lambda a, x: a + x)
+    groups = (groups.withColumn("n", total("n", F.lit(0).cast("long")))
+              .withColumn("mean", total("s", F.lit(0.0)) / F.col("n")))
+    # The replicates of a group are drawn by several tasks.
+    spread = (groups.withColumn("__chunk", F.explode(F.sequence(F.lit(0), F.lit(_CHUNKS - 1))))
+              .repartition(_CHUNKS, *by, "__chunk"))
+    drawn = (spread.withColumn("__rep", F.explode(F.expr(f"sequence(__chunk, {n_boot - 1}, {_CHUNKS})")))
+             .withColumn("__i", F.explode(F.expr("sequence(1, size(__blocks))")))
+             .withColumn("__pick", F.get("__blocks", F.pmod(
+                 F.xxhash64("__rep", "__i", F.lit(seed)), F.size("__blocks")).cast("int"))))
+    means = drawn.groupBy(*by, "n", "mean", "__rep").agg(
+        (F.sum("__pick.s") / F.sum("__pick.n")).alias("__mean"))
+    tail = (1.0 - level) / 2.0
+    bounds = means.groupBy(*by, "n", "mean").agg(
+        F.percentile("__mean", F.array(F.lit(tail), F.lit(1.0 - tail))).alias("__q"))
+    return bounds.select(*by, "n", "mean", F.least(F.col("__q")[0], "mean").alias("lo"),
+                         F.greatest(F.col("__q")[1], "mean").alias("hi"))

@@ -61,6 +61,8 @@ def bandwidths(df: DataFrame, value: str, by: Sequence[str] = (), rule: str = "s
         sigma = F.stddev_samp(v)
     else:
         raise ValueError(f"unknown bandwidth rule {rule!r}")
+    # Rounding may leave a deviation above 0 where all values are equal.
+    sigma = F.when(F.min(v) == F.max(v), F.when(sigma.isNotNull(), F.lit(0.0))).otherwise(sigma)
     stats = df.groupBy(*by).agg(F.count(v).alias("n"), sigma.alias("sigma"),
                                 F.min(v).alias("__min"), F.max(v).alias("__max"))
     n = F.col("n")

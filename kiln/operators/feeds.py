@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions import feed_names as N
 from kiln.functions.values import decimal_value, is_missing, json_leaf, json_number, json_string
-from kiln.operators.positions import positions
+from kiln.operators.positions import join_groups, positions
 from kiln.runtime import materialize as written
 
 KEY_VALUE = "key_value"
@@ -37,7 +37,8 @@ COUNTS = "counts"
 STATUS_ORDER = ("empty", "header_only", "bad_width", "key_value", "counts", "unknown_format")
 TOP_K = 1000
 PIVOT = 100.0
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field and the comma before it; commas inside double quotes belong to the field.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 BOM = "﻿"
 
 # ------------------------------------------------------------------ names, manifest
@@ -121,10 +122,11 @@ def first_run(ts: Column) -> Column:
 
 def run_assignment(manifest: DataFrame) -> DataFrame:
     """Per accepted file: the first scheduled run that sees it and whether
-    that run falls later than the day after the file's period end."""
+    that run falls later than the day after the file's period end (null when
+    the name holds an impossible date)."""
     run = first_run(F.col("modified_ts"))
-    end = F.to_date(F.col("end_date"), "yyyyMMdd")
-    return manifest.select("path", "end_date", "modified_ts", run.alias("first_run_ts"),
+    end = F.try_to_date(F.col("end_date"), "yyyyMMdd")
+    return manifest.select("path", "advertiser", "end_date", "modified_ts", run.alias("first_run_ts"),
                            (F.to_date(run) > F.date_add(end, 1)).alias("late"))
 
 
@@ -171,7 +173,7 @@ def epoch_seconds(ts: Column) -> Column:
 def split_csv(line: Column) -> Column:
     """Fields of a CSV line: split at commas outside double quotes; a quoted
     field loses its quotes and doubled quotes inside become one."""
-    raw = F.split(line, CSV_FIELD_SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
@@ -251,12 +253,13 @@ def _per_file(split: DataFrame, files: DataFrame) -> DataFrame:
         "__r", F.row_number().over(Window.partitionBy("path").orderBy("line_no"))).filter(F.col("__r") <= 2)
     heads = first_two.groupBy("path").agg(F.min("line_no").alias("__h"),
                                           F.max(F.when(F.col("__r") == 2, F.col("line_no"))).alias("__d"))
-    header = F.col("line_no") == F.col("__h")
-    stats = split.select("path", "line_no", "n_fields").join(heads, "path").groupBy("path", "__h", "__d").agg(
-        F.max(F.when(header, F.col("n_fields"))).alias("n_columns"),
-        F.count(F.when(~header, 1)).alias("n_data_rows"),
-        F.max(F.when(~header, F.col("n_fields"))).alias("__widest"))
-    return files.select("path", "format").join(stats, "path").select(
+    # The widest line may be the header: a header of more than two fields is
+    # of the wrong width by itself.
+    stats = split.groupBy("path").agg(
+        F.min_by("n_fields", "line_no").alias("n_columns"),
+        (F.count(F.lit(1)) - 1).alias("n_data_rows"),
+        F.max("n_fields").alias("__widest"))
+    return files.select("path", "format").join(stats, "path").join(heads, "path").select(
         "path", "__h", "__d",
         _status(F.col("format"), F.col("n_columns"), F.col("n_data_rows"), F.col("__widest")).alias("status"),
         F.col("n_columns").cast("int").alias("n_columns"), "n_data_rows")
@@ -321,11 +324,11 @@ def branch_stats(kv: DataFrame, min_value: float, by: Sequence[str] = ("path",),
                  pivot: float = PIVOT, k: int = TOP_K) -> DataFrame:
     """Per feed: positive rows, rows above ``pivot``, the pruning branch and
     the rows it keeps before repeated keys merge."""
-    pos = positive_entries(kv)
-    stats = pos.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_positive"),
-        F.count(F.when(F.col("value") > pivot, 1)).alias("n_over_100"),
-        F.count(F.when(F.col("value") >= min_value, 1)).alias("__over_min"))
+    positive = F.col("key").isNotNull() & (F.col("value") > 0)
+    stats = kv.groupBy(*by).agg(
+        F.count_if(positive).alias("n_positive"),
+        F.count_if(positive & (F.col("value") > pivot)).alias("n_over_100"),
+        F.count_if(positive & (F.col("value") >= min_value)).alias("__over_min"))
     dense = F.col("n_over_100") > k
     return stats.select(*by, "n_positive", "n_over_100",
                         F.when(dense, "threshold").otherwise("top_k").alias("branch"),
@@ -364,7 +367,7 @@ def adaptive_top_k(df: DataFrame, by: Sequence[str], key: str, value: str, min_v
     by = list(by)
     pos = df.filter(F.col(value) > 0)
     counts = pos.groupBy(*by).agg(F.count(F.when(F.col(value) > pivot, 1)).alias("__c"))
-    tagged = pos.join(counts, by)
+    tagged = join_groups(pos, counts, by)
     dense = tagged.filter((F.col("__c") > k) & (F.col(value) >= min_value)).drop("__c")
     sparse = tagged.filter(F.col("__c") <= k).drop("__c")
     return positions(dense, [F.col(value).desc(), F.col(key).asc()], by=by) \
@@ -444,9 +447,9 @@ def assemble_reports(files: DataFrame, entries: DataFrame,
     keys = list(keys)
     periods = report_periods(files, keys).drop("n_files")
     winners = latest_feeds(files, keys).select(*keys, "audience", "report", "path")
-    # One shuffle by report group; the nested levels below reuse it.  Each
-    # document is one row, so its entries meet in one task in any case.
-    tagged = winners.join(entries, "path", "left").repartition(*keys)
+    # Each report's text is built by itself, so that the reports of a large
+    # document are built by several tasks; only finished texts are gathered.
+    tagged = winners.join(entries, "path", "left")
     pair = F.concat(json_string(F.col("entry")), F.lit(":"), F.col("value_json"))
     reports = tagged.groupBy(*keys, "audience", "report").agg(
         _object(F.col("position"), pair, F.col("entry").isNotNull()).alias("__obj"))

@@ -22,8 +22,9 @@ def logistic_fit(df: DataFrame, label: str, features: Sequence[str],
     diagonal of the inverse Fisher information at the estimate.
 
     Returns ``(term, coefficient, std_error)`` with the intercept first.
-    Raises ``SeparationError`` when the iterations diverge, which is what
-    (quasi-)separable data do: the likelihood then has no maximum.
+    Raises ``SeparationError`` when the iterations do not end or a fitted
+    probability reaches 0 or 1, which is what (quasi-)separable data lead to:
+    the likelihood then has no maximum.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GeneralizedLinearRegression
@@ -39,8 +40,9 @@ def logistic_fit(df: DataFrame, label: str, features: Sequence[str],
     coefs = [float(model.intercept)] + [float(c) for c in model.coefficients]
     errors = list(summary.coefficientStandardErrors)
     errors = [float(errors[-1])] + [float(e) for e in errors[:-1]]
-    if summary.numIterations >= max_iter or max(abs(c) for c in coefs) > 30 \
-            or max(errors) > 1e4:
+    p = F.col("prediction")
+    certain = model.transform(data).agg(F.min(p * (1 - p))).first()[0]
+    if summary.numIterations >= max_iter or certain < 1e-10:
         raise SeparationError(
             "logistic regression did not converge: the classes are separable, "
             "so the maximum-likelihood estimate does not exist")

@@ -40,6 +40,13 @@ def _as_sort(c: str | Column) -> Column:
     return F.col(c).asc() if isinstance(c, str) else c
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join one row per group to its rows; null is a group like any other."""
+    named = groups.withColumnsRenamed({b: f"__by_{b}" for b in by})
+    same = [F.col(b).eqNullSafe(F.col(f"__by_{b}")) for b in by]
+    return rows.join(named, same).drop(*[f"__by_{b}" for b in by])
+
+
 def positions(df: DataFrame, order: Sequence[str | Column], by: Sequence[str] = (),
               name: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Add column ``name``: the 1-based position of each row within its group
@@ -60,6 +67,6 @@ def positions(df: DataFrame, order: Sequence[str | Column], by: Sequence[str] =
     running = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(*keys, "__first",
                            F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    return (tagged.join(slices, keys)
+    return (join_groups(tagged, slices, keys)
             .withColumn(name, F.col("__offset") + F.col(_MID) - F.col("__first") + 1)
             .drop(_PID, _MID, "__first", "__offset"))

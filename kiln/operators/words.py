@@ -78,9 +78,9 @@ def vocabulary_estimate(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
 def frequent_words(tokens: DataFrame, share: float = 0.001) -> DataFrame:
     """Words with at least ``share`` of all tokens, with their counts.
 
-    The counts come from one partial-then-final aggregation; the total is a
-    scalar subquery evaluated once.
+    The text is split once: the total is the sum of the word counts.
     """
-    total = tokens.agg(F.count(F.lit(1))).scalar()
-    return (count_words(tokens).filter(F.col("n") >= total * F.lit(share))
+    counts = count_words(tokens)
+    total = counts.agg(F.sum("n")).scalar()
+    return (counts.filter(F.col("n") >= total * F.lit(share))
             .select("word", F.col("n").cast("double").alias("n_est")))

@@ -14,14 +14,16 @@ replays every scheduled run from then to 2025-04-01 12:00.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import feeds as FD
 from kiln.sources.feeds import list_feed_files, list_relative, read_feed_lines
-from kiln.runtime import materialize
+from kiln.runtime import materialize, read_or_empty
 from kiln.sources.tables import read_settings, read_table
 
 RUN_TS = "2024-07-01 08:00:00"
@@ -43,7 +45,7 @@ class FeedTables:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeedTables":
         return cls(read_table(spark, folder, "feed_files"),
-                   read_table(spark, folder, "feed_lines", spread=False),
+                   read_table(spark, folder, "feed_lines"),
                    read_table(spark, folder, "processed_files"),
                    read_settings(spark, folder))
 
@@ -87,7 +89,7 @@ def latest_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_run_assignment(spark: SparkSession, folder: str) -> DataFrame:
-    return FD.run_assignment(feed_manifest(spark, folder))
+    return FD.run_assignment(feed_manifest(spark, folder)).drop("advertiser")
 
 
 # ------------------------------------------------------------------ one run
@@ -214,18 +216,22 @@ def feed_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports_at(FeedTables.load(spark, folder), ts_literal(RUN_TS))
 
 
+def announced_at(t: FeedTables, run_ts: Column) -> DataFrame:
+    """The events of a run's reports.  Names suffice; no file is read."""
+    periods = FD.report_periods(_pending(t, run_ts))
+    named = FD.with_report_names(periods, t.settings["target_prefix"], run_ts)
+    return FD.completion_events(named, t.settings, run_ts)
+
+
 def completion_events(spark: SparkSession, folder: str) -> DataFrame:
     """One announcement event per report of the run."""
-    t = FeedTables.load(spark, folder)
-    run = ts_literal(RUN_TS)
-    return FD.completion_events(reports_at(t, run), t.settings, run)
+    return announced_at(FeedTables.load(spark, folder), ts_literal(RUN_TS))
 
 
 def event_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """Each event addressed to every configured destination queue."""
     t = FeedTables.load(spark, folder)
-    run = ts_literal(RUN_TS)
-    events = FD.completion_events(reports_at(t, run), t.settings, run)
+    events = announced_at(t, ts_literal(RUN_TS))
     return FD.fan_out(events, FD.destinations(t.settings.get("queues")))
 
 
@@ -320,6 +326,13 @@ FROM ({PENDING_FEED_FILES_SQL.replace("SELECT path, file_name, advertiser, modif
 
 # ------------------------------------------------------------------ real folders
 
+def _landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Listing and lines of a landing folder, with paths relative to it and times in UTC."""
+    utc = F.to_utc_timestamp("modified_ts", F.current_timezone()).cast("timestamp_ntz")
+    listing = list_feed_files(spark, folder, relative_to=folder).withColumn("modified_ts", utc)
+    return listing, read_feed_lines(spark, folder).withColumn("path", list_relative(F.col("path"), folder))
+
+
 def reports_from_folder(spark: SparkSession, folder: str, min_value: float = 200.0) -> DataFrame:
     """Report documents for every accepted feed file in a landing folder of
     real CSV files (all files, as for a backfill).
@@ -327,9 +340,7 @@ def reports_from_folder(spark: SparkSession, folder: str, min_value: float = 200
     The folder is listed with Spark's file index and its files are read as
     text in splits, so the same job serves a bucket prefix of any size.
     """
-    listing = list_feed_files(spark, folder, relative_to=folder)
-    lines = read_feed_lines(spark, folder).withColumn(
-        "path", list_relative(F.col("path"), folder))
+    listing, lines = _landed(spark, folder)
     t = FeedTables(listing, lines, spark.createDataFrame([], "path string"),
                    {"staging_prefix": "", "min_key_value": str(min_value)})
     return build_reports(t, t.manifest(), ["advertiser", "end_date"]) \
@@ -339,39 +350,63 @@ def reports_from_folder(spark: SparkSession, folder: str, min_value: float = 200
 # ------------------------------------------------------------------ sinks
 
 def write_reports(reports: DataFrame, root: str) -> None:
-    """Write each document as one UTF-8 JSON text file under
-    ``root/run=<yyyyMMddHHmmss>/report_key=<key>/``.  Only the partitions of
-    this run are replaced, so a rerun of the same run rewrites its own
-    output and leaves earlier runs alone."""
-    (reports.select(F.date_format("run_ts", "yyyyMMddHHmmss").alias("run"), "report_key", "document")
-     .repartition("run", "report_key")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run", "report_key").text(root))
+    """Write each document as one UTF-8 JSON object at ``root/<report_key>``.
+
+    The tasks write the objects themselves; a document that is written again
+    replaces itself and nothing else.  ``root`` is a path or address that
+    Arrow's file systems know.
+    """
+    def save(rows: Iterator[Row]) -> None:
+        fs, base = FileSystem.from_uri(root)
+        for row in rows:
+            path = f"{base.rstrip('/')}/{row['report_key']}"
+            fs.create_dir(path.rpartition("/")[0], recursive=True)
+            with fs.open_output_stream(path) as out:
+                out.write(row["document"].encode())
+
+    reports.select("report_key", "document").foreachPartition(save)
 
 
 def run_feed_job(spark: SparkSession, t: FeedTables, run_ts: str, out: str) -> int:
     """One scheduled run with its side effects, into the folder ``out``:
-    ``reports/`` (documents), ``processed_files/`` (ledger rows appended, each
-    path once), ``outbox/`` (one row per event and destination) and
-    ``rejects/`` (quarantined names).  Returns the number of reports; when no
-    file is pending nothing is written and 0 is returned."""
+    ``reports/`` (documents), ``outbox/`` (one row per event and destination),
+    ``rejects/`` (quarantined names) and ``processed_files/`` (the ledger).
+
+    Files in ``t.ledger`` or in the ledger under ``out`` are not pending.  The
+    ledger is written last, so a run that stops earlier is done again as a
+    whole and replaces its own output.  Returns the number of reports; when no
+    file is pending nothing is written and 0 is returned.
+    """
     run = ts_literal(run_ts)
-    pending = _pending(t, run)
+    done = read_or_empty(spark, f"{out}/processed_files", "path string").select("path")
+    t = replace(t, ledger=t.ledger.select("path").union(done))
+    pending = materialize(_pending(t, run), "feed-run-files")
     if pending.isEmpty():
         return 0
-    reports = materialize(reports_at(t, run).withColumn("run_ts", run), "feed-run-reports")
+    reports = materialize(reports_at(t, run), "feed-run-reports")
     write_reports(reports, f"{out}/reports")
-    new_rows = merge_ledger(t.ledger, FD.ledger_rows(pending, t.settings["processed_prefix"], run))
-    new_rows.write.mode("append").parquet(f"{out}/processed_files")
     events = FD.completion_events(reports, t.settings, run)
     outbox = FD.fan_out(events, FD.destinations(t.settings.get("queues"))).join(events, "message_id")
     (outbox.withColumn("run", F.date_format(run, "yyyyMMddHHmmss"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run").parquet(f"{out}/outbox"))
     write_rejects(FD.name_rejects(t.listing, t.settings["staging_prefix"]), f"{out}/rejects")
+    new_rows = merge_ledger(t.ledger, FD.ledger_rows(pending, t.settings["processed_prefix"], run))
+    new_rows.write.mode("append").parquet(f"{out}/processed_files")
     return reports.count()
 
 
+def run_folder_job(spark: SparkSession, folder: str, out: str, run_ts: str,
+                   settings: dict[str, str]) -> int:
+    """``run_feed_job`` over the CSV files of a landing folder; a later run
+    reports only what has landed since."""
+    settings = {"min_key_value": "200", "target_prefix": "", "processed_prefix": "",
+                **settings, "staging_prefix": ""}
+    listing, lines = _landed(spark, folder)
+    empty = spark.createDataFrame([], "path string")
+    return run_feed_job(spark, FeedTables(listing, lines, empty, settings), run_ts, out)
+
+
 # ------------------------------------------------------------------ delivery and report checks
 
 def feed_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,10 +414,9 @@ def feed_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
     arrived late (their first scheduled run falls after the day following the
     period end), the largest delay in days and the last first-run time.  For
     chasing late deliveries."""
-    runs = FD.run_assignment(feed_manifest(spark, folder)).join(
-        feed_manifest(spark, folder).select("path", "advertiser"), "path")
+    runs = FD.run_assignment(feed_manifest(spark, folder))
     delay = F.datediff(F.to_date("first_run_ts"),
-                       F.date_add(F.to_date(F.col("end_date"), "yyyyMMdd"), 1))
+                       F.date_add(F.try_to_date(F.col("end_date"), "yyyyMMdd"), 1))
     return runs.groupBy("advertiser", "end_date").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count(F.when(F.col("late"), 1)).alias("n_late"),

@@ -22,14 +22,26 @@ def work_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/kiln-work"
 
 
+def _located(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing has been written there."""
+    fs, target = _located(spark, path)
+    if fs.exists(target):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the work folder for one run's output.
 
     The folder is registered for removal when the session's JVM ends.
     """
     path = f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, target = _located(spark, path)
     fs.mkdirs(target)  # only an existing path can be registered
     fs.deleteOnExit(target)
     return path

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 # Field texts that mean "missing" in a CSV file: the default NA tokens of the
 # pandas CSV reader, which the feed files were written for.
@@ -15,24 +15,38 @@ MISSING_TOKENS = (
 )
 
 
+#: Types tried in turn for a column of unknown type; text is what remains.
+_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
+
+
+def _inferred(df: DataFrame) -> dict[str, str]:
+    """The first type that holds every value of each text column; one pass."""
+    def misfits(name: str, kind: str):
+        c = F.col(f"`{name}`")
+        return F.count_if(c.isNotNull() & c.try_cast(kind).isNull())
+
+    fits = df.agg(*[misfits(c, t).alias(f"{i}_{t}") for i, c in enumerate(df.columns) for t in _TYPES],
+                  *[F.count(F.col(f"`{c}`")).alias(f"{i}_n") for i, c in enumerate(df.columns)]).first()
+    return {c: next((t for t in _TYPES if fits[f"{i}_n"] and not fits[f"{i}_{t}"]), "string")
+            for i, c in enumerate(df.columns)}
+
+
 def read_csv_table(spark: SparkSession, path: str,
                    schema: StructType | str | None = None) -> DataFrame:
     """Read CSV file(s) with a header into a DataFrame.
 
-    With ``schema`` the columns are typed by it; without, types are inferred
-    (one extra pass over the data).  Quoted fields use doubled quotes.  Text
-    fields holding one of ``MISSING_TOKENS`` become NULL, and NaN in double
-    columns becomes NULL too.
+    With ``schema`` the columns are typed by it; without, each gets the first
+    type that fits all its values (one extra pass over the data).  Quoted fields
+    use doubled quotes.  Fields holding one of ``MISSING_TOKENS`` are NULL
+    before types are looked for, and NaN in double columns becomes NULL too.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, StringType):
-            c = F.when(~c.isin(*MISSING_TOKENS), c)
-        elif field.dataType.typeName() in ("double", "float"):
-            c = F.when(~F.isnan(c), c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+    text = spark.read.option("header", True).option("escape", '"').csv(path)
+    if schema is not None:
+        wanted = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        text = text.toDF(*wanted.names)
+    values = text.select(*[F.when(~F.col(f"`{c}`").isin(*MISSING_TOKENS), F.col(f"`{c}`")).alias(c)
+                           for c in text.columns])
+    types = ({f.name: f.dataType for f in wanted} if schema is not None else _inferred(values))
+    typed = values.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in values.columns])
+    return typed.select(*[F.nullif(F.col(f"`{c}`"), F.lit(float("nan"))).alias(c)
+                          if kind in ("double", "float") else F.col(f"`{c}`") for c, kind in typed.dtypes])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -40,6 +43,11 @@ def list_feed_files(spark: SparkSession, folder: str,
     return listed
 
 
+def plain_path(address):
+    """A file's path as it is named, from its address with encoded characters."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
 def list_relative(path, root: str):
     """A listed path relative to the folder ``root``.
 
@@ -55,22 +63,18 @@ def _zero_byte_files(spark: SparkSession, base: DataFrame) -> list[tuple]:
     """Zero-byte files known to the file index.
 
     File sources return no row for an empty file, so these are the index's
-    files missing from the listed rows; only their statuses are fetched.
+    files missing from the listed rows.  An anti-join finds them; only their
+    names reach this process, which asks for their times.
     """
-    import datetime as _dt
-
-    listed = {r["path"] for r in base.select("path").collect()}
-    missing = [name for name in base.inputFiles() if name not in listed]
+    indexed = spark.createDataFrame([(unquote(name),) for name in base.inputFiles()], "path string")
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
-    for name in missing:
+    for (name,) in indexed.join(base.select("path"), "path", "left_anti").collect():
         p = jvm.org.apache.hadoop.fs.Path(name)
         status = p.getFileSystem(conf).getFileStatus(p)
         if status.getLen() == 0:
-            ts = _dt.datetime.fromtimestamp(status.getModificationTime() / 1000.0,
-                                            tz=_dt.timezone.utc).replace(tzinfo=None)
-            out.append((name, 0, ts))
+            out.append((name, 0, datetime.fromtimestamp(status.getModificationTime() / 1000, tz=timezone.utc)))
     return out
 
 
@@ -84,7 +88,7 @@ def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = (spark.read.option("recursiveFileLookup", True).text(folder)
            .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("path"),
+                   plain_path(F.col("_metadata.file_path")).alias("path"),
                    F.col("_metadata.file_block_start").alias("block_start"))
            .withColumn("pid", F.spark_partition_id())
            .withColumn("mid", F.monotonically_increasing_id()))

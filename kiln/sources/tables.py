@@ -5,34 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str,
-               spread: bool = True) -> DataFrame:
-    """Read table ``name`` from ``folder``; the Parquet schema is kept as is.
-
-    With ``spread``, a table whose scan yields fewer splits than the cluster
-    has cores (a small file with one row group, say) is redistributed so the
-    first stage still uses every core.  Large tables have enough splits and
-    are read as they are, with no extra shuffle.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread_out(df) if spread else df
-
-
-# Below this estimated size a table is read by as many tasks as it has splits:
-# a shuffle would cost more than it saves.
-SPREAD_MIN_BYTES = 4 << 20
-
-
-def spread_out(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan has fewer splits than
-    there are cores and the table is large enough to be worth a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name``, one file or a folder of files, from ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_settings(spark: SparkSession, folder: str,

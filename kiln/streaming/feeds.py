@@ -20,6 +20,8 @@ one batch computes all of them in one plan.  For every batch the query
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType,
 
 from kiln.operators import feeds as FD
 from kiln.plans.feeds import FeedTables, build_reports
-from kiln.runtime import materialize
+from kiln.runtime import materialize, read_or_empty
 
 ARRIVAL_SCHEMA = StructType([
     StructField("path", StringType()),
@@ -49,10 +51,7 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _added_ledger(spark: SparkSession, out: str, before: int) -> DataFrame:
     """Ledger rows written by batches before ``before``."""
-    try:
-        added = spark.read.parquet(f"{out}/ledger")
-    except Exception:
-        return spark.createDataFrame([], "path string")
+    added = read_or_empty(spark, f"{out}/ledger", "path string, batch_id long")
     return added.filter(F.col("batch_id") < before).select("path")
 
 
@@ -61,8 +60,10 @@ def ingest_batch(spark: SparkSession, arrivals: DataFrame, batch_id: int, tables
     """Process one micro-batch of listing arrivals."""
     settings = tables.settings
     ledger = tables.ledger.select("path").unionByName(_added_ledger(spark, out, batch_id))
-    manifest = FD.feed_manifest(arrivals.drop("listed_at"), settings["staging_prefix"]) \
-        .join(arrivals.select("path", F.col("listed_at").alias("run_ts")), "path")
+    # The listing time travels in the file's own row, next to its size.
+    prefix = settings["staging_prefix"]
+    manifest = FD.feed_manifest(arrivals.withColumn("size_bytes", F.struct("size_bytes", "listed_at")), prefix) \
+        .withColumns({"run_ts": F.col("size_bytes.listed_at"), "size_bytes": F.col("size_bytes.size_bytes")})
     pending = manifest.filter(F.col("modified_ts") <= F.col("run_ts")) \
         .join(ledger, "path", "left_anti").dropDuplicates(["path"])
     pending = materialize(pending, "feed-pending")
@@ -95,7 +96,8 @@ def start_feed_ingest(spark: SparkSession, arrivals_dir: str, tables: FeedTables
 
 def ingested_reports(spark: SparkSession, out: str) -> DataFrame:
     """All reports written so far, one row per run, advertiser and period."""
-    return spark.read.parquet(f"{out}/reports").select(*REPORT_COLUMNS)
+    schema = ", ".join(f"{c} {'timestamp_ntz' if c == 'run_ts' else 'string'}" for c in REPORT_COLUMNS)
+    return read_or_empty(spark, f"{out}/reports", schema).select(*REPORT_COLUMNS)
 
 
 def ingested_ledger(spark: SparkSession, out: str) -> DataFrame:
@@ -121,16 +123,13 @@ def _batch_lines(batch: DataFrame) -> DataFrame:
 def _run_time(spark: SparkSession, out: str, batch_id: int):
     """The run time of a batch: the clock when the batch first ran, kept in
     ``out/batches`` so that a replay of the batch uses the same time."""
-    try:
-        known = spark.read.parquet(f"{out}/batches").filter(F.col("batch_id") == batch_id).collect()
-    except Exception:
-        known = []
+    schema = "run_ts timestamp_ntz, batch_id long"
+    known = read_or_empty(spark, f"{out}/batches", schema).filter(F.col("batch_id") == batch_id).collect()
     if known:
         return known[0]["run_ts"]
-    stamp = spark.range(1).select(F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")
-                                  .alias("run_ts"), F.lit(batch_id).cast("long").alias("batch_id"))
-    stamp.write.mode("append").parquet(f"{out}/batches")
-    return stamp.first()["run_ts"]
+    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    spark.createDataFrame([(now, batch_id)], schema).write.mode("append").parquet(f"{out}/batches")
+    return now
 
 
 def folder_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings: dict[str, str],
@@ -164,13 +163,13 @@ def start_folder_ingest(spark: SparkSession, folder: str, settings: dict[str, st
     ``target_prefix``, ``processed_prefix`` and optionally ``queues`` and the
     event labels; paths are made relative to ``folder``.  As with every file
     source, zero-byte files yield no rows and are not reported."""
-    from kiln.sources.feeds import list_relative
+    from kiln.sources.feeds import list_relative, plain_path
 
     settings = dict(settings, staging_prefix="")
     ledger = ledger if ledger is not None else spark.createDataFrame([], "path string")
     stream = (spark.readStream.format("text").option("recursiveFileLookup", True).load(folder)
               .select(F.col("value").alias("line"),
-                      list_relative(F.col("_metadata.file_path"), folder).alias("path"),
+                      list_relative(plain_path(F.col("_metadata.file_path")), folder).alias("path"),
                       F.col("_metadata.file_block_start").alias("block_start"),
                       F.col("_metadata.file_size").alias("size_bytes"),
                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_ts")))

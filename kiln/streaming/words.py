@@ -56,7 +56,7 @@ def word_frequencies_stream(spark: SparkSession, folder: str) -> DataFrame:
     return the counts once every row has arrived."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/book_lines.parquet").schema
     run = scratch_dir(spark, "word-counts")
-    query = start_word_counts(spark, folder, schema, f"{run}/counts", f"{run}/checkpoint",
-                              glob="book_lines.parquet")
+    query = start_word_counts(spark, f"{folder.rstrip('/')}/book_lines.parquet", schema,
+                              f"{run}/counts", f"{run}/checkpoint")
     query.awaitTermination()
     return current_counts(spark, f"{run}/counts")

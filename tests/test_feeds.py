@@ -241,14 +241,18 @@ def test_run_job_writes_reports_ledger_and_outbox(spark, tmp_folder):
     n = P.run_feed_job(spark, t, P.RUN_TS, tmp_folder)
     reports = P.feed_reports(spark, path).collect()
     assert n == len(reports) > 0
-    texts = spark.read.text(f"{tmp_folder}/reports").collect()
-    assert sorted(json.loads(r["value"])["end_date"] for r in texts) == sorted(r["end_date"] for r in reports)
-    keys = {r["report_key"] for r in spark.read.text(f"{tmp_folder}/reports").select("report_key").collect()}
-    assert keys == {r["report_key"] for r in reports}
+    for r in reports:  # each document is one object at its key
+        with open(f"{tmp_folder}/reports/{r['report_key']}", encoding="utf-8") as fh:
+            assert json.load(fh) == json.loads(r["document"])
+    written = [f for _, _, names in os.walk(f"{tmp_folder}/reports") for f in names]
+    assert len(written) == len(reports)
     ledger = spark.read.parquet(f"{tmp_folder}/processed_files")
     assert ledger.count() == P.processed_ledger(spark, path).count()
     outbox = spark.read.parquet(f"{tmp_folder}/outbox")
     assert outbox.count() == 2 * len(reports)
+    # the same run again finds its files in the ledger and adds nothing
+    assert P.run_feed_job(spark, t, P.RUN_TS, tmp_folder) == 0
+    assert spark.read.parquet(f"{tmp_folder}/processed_files").count() == ledger.count()
     # the next run sees the updated ledger: nothing pending, nothing written
     after = P.FeedTables(t.listing, t.lines, t.ledger.unionByName(ledger), t.settings)
     assert P.run_feed_job(spark, after, P.RUN_TS, f"{tmp_folder}/again") == 0
