@@ -27,13 +27,14 @@ def _best_of_part(k: int, lines: int, threshold: float, share: float, seed: int)
         projected = level @ directions
         order = np.argsort(projected, axis=0, kind="stable")
         ranked = np.take_along_axis(projected, order, axis=0).T.copy()
-        order = order.T.astype(np.int32).copy()
+        order = order.T.copy()
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         centres = unit @ directions[:-1]
         wanted = min(len(ids), int(share * len(ids)) + k + 1)
         out = [], [], []
-        for q, query in enumerate(queries):
-            radius = 0.25
+        start = 0.25
+        for turn, q in enumerate(np.argsort(own, kind="stable")):
+            query, radius = queries[q], start
             while True:
                 seen = [o[slice(*np.searchsorted(r, (c - radius, c + radius)))]
                         for o, r, c in zip(order, ranked, centres[q], strict=True)]
@@ -41,7 +42,9 @@ def _best_of_part(k: int, lines: int, threshold: float, share: float, seed: int)
                 found = np.flatnonzero(hits >= threshold * lines)
                 if len(found) >= wanted or min(map(len, seen)) == len(ids):
                     break
-                radius *= 1.3
+                radius *= 1.2
+            if not turn:  # other queries need about as wide a window as the first
+                start = radius / 1.2
             found = found[ids[found] != own[q]]
             score = (candidates[found] * query).sum(axis=1)
             first = top(score, ids[found], k)
@@ -54,7 +57,7 @@ def _best_of_part(k: int, lines: int, threshold: float, share: float, seed: int)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, lines: int = 64,
-                       threshold: float = 0.6, share: float = 0.2, seed: int = 0,
+                       threshold: float = 0.6, share: float = 0.25, seed: int = 0,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """About the ``k`` vectors with the largest inner product for each query row.
 
