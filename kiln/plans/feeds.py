@@ -235,6 +235,23 @@ def event_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     return FD.fan_out(events, FD.destinations(t.settings.get("queues")))
 
 
+def feed_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The run's outbox: each event as JSON, once per destination queue."""
+    t = FeedTables.load(spark, folder)
+    events = announced_at(t, ts_literal(RUN_TS))
+    queues = FD.destinations(t.settings.get("queues"))
+    to = F.array(*[F.lit(q) for q in queues]).cast("array<string>")
+    return events.select("message_id", F.explode(to).alias("queue_url"), "event")
+
+
+def feed_rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected objects per reason and advertiser, the part of the name before
+    its first dash, to notice changes in how files are named."""
+    return (feed_name_rejects(spark, folder)
+            .groupBy("reason", F.substring_index("file_name", "-", 1).alias("advertiser"))
+            .agg(F.count(F.lit(1)).alias("n_files")))
+
+
 def incremental_reports(t: FeedTables, first: str, last: str) -> DataFrame:
     """Replay every scheduled run from ``first`` to ``last``: each file not
     in the starting ledger is consumed by the first run at or after its
@@ -280,6 +297,11 @@ FEED_NAME_REJECTS_SQL = f"""
 SELECT path, file_name, reason FROM {_ACCEPTED_SQL} WHERE reason IS NOT NULL
 """
 
+FEED_REJECTS_SUMMARY_SQL = f"""
+SELECT reason, split_part(file_name, '-', 1) AS advertiser, count(*) AS n_files
+FROM ({FEED_NAME_REJECTS_SQL}) GROUP BY ALL
+"""
+
 FEED_ADVERTISER_FILES_SQL = f"""
 SELECT advertiser, count(*) AS n_files, list_sort(list(file_name)) AS file_names
 FROM ({FEED_MANIFEST_SQL}) GROUP BY advertiser

@@ -36,7 +36,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique sub-folder of the work folder for one run's output.
+    """Make a new, unique sub-folder of the work folder for one run's output.
 
     The folder is registered for removal when the session's JVM ends.
     """

@@ -56,7 +56,9 @@ def word_frequencies_stream(spark: SparkSession, folder: str) -> DataFrame:
     return the counts once every row has arrived."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/book_lines.parquet").schema
     run = scratch_dir(spark, "word-counts")
-    query = start_word_counts(spark, f"{folder.rstrip('/')}/book_lines.parquet", schema,
+    # A stream takes a single file only from a pattern; this one matches the
+    # table's own name, be it a file or a folder of files.
+    query = start_word_counts(spark, f"{folder.rstrip('/')}/book_lines.parque[t]", schema,
                               f"{run}/counts", f"{run}/checkpoint")
     query.awaitTermination()
     return current_counts(spark, f"{run}/counts")
