@@ -21,6 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.positions import join_groups
+from kiln.runtime import materialize
+
 _G = "__group"
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -200,3 +203,58 @@ def rug_marks(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct usable value per group with its multiplicity ``n``."""
     return usable(df, value).groupBy(*by, (F.col(value) + F.lit(0.0)).alias(value)) \
         .agg(F.count(F.lit(1)).alias("n"))
+
+
+#: Grid steps per bandwidth, and bandwidths after which a kernel counts as 0.
+_STEPS, _REACH = 48, 6
+
+
+def relative_density(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Add ``relative_density``: how usual a row's value is within its group,
+    as its kernel density over the greatest at any of the group's values.
+
+    Rows with a null, NaN or infinite value are left out; where all values of
+    a group are equal the result is null.  Values are shared out between the
+    neighbouring points of a fine grid, and densities are read off between
+    them, which keeps the result within 0.001 of the exact sum.  The work
+    after the first aggregation depends on the width of a group, not its rows.
+    """
+    by, v = list(by), F.col(value)
+    rows = usable(df, value).filter(F.abs(v) < F.lit(float("inf")))
+    stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), F.stddev_pop(v).alias("__sd"),
+                                  F.min(v).alias("__lo"), F.max(v).alias("__hi"))
+    h = F.col("__sd") * F.pow(F.lit(4.0) / (F.lit(3.0) * F.col("__n")), 0.2)
+    steps = stats.select(*by, "__lo", F.when(F.col("__lo") < F.col("__hi"), h / _STEPS).alias("__step"))
+    at = (v - F.col("__lo")) / F.col("__step")
+    placed = (join_groups(rows, steps, by).withColumn("__cell", F.floor(at))
+              .withColumn("__part", at - F.col("__cell")).drop("__lo", "__step"))
+    cell, part = F.col("__cell"), F.col("__part")
+    cells = materialize(placed.filter(cell.isNotNull()).groupBy(*by, "__cell").agg(
+        F.sum(1 - part).alias("__left"), F.sum(part).alias("__right"),
+        F.min(part).alias("__first"), F.max(part).alias("__last")), "density-cells")
+
+    reach = _STEPS * _REACH
+    weights = cells.select(*by, F.inline(F.array(
+        F.struct(cell.alias("__from"), F.col("__left").alias("__w")),
+        F.struct((cell + 1).alias("__from"), F.col("__right").alias("__w"))))) \
+        .groupBy(*by, "__from").agg(F.sum("__w").alias("__w"))
+    spread = weights.select(*by, "__from", "__w", F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("__d"))
+    points = spread.groupBy(*by, (F.col("__from") + F.col("__d")).alias("__cell")).agg(
+        F.sum(F.col("__w") * F.exp(F.lit(-0.5) * F.pow(F.col("__d") / _STEPS, 2))).alias("__f"))
+
+    # Each cell needs the densities at both of its ends.
+    ends = join_groups(cells.select(*by, "__cell", "__first", "__last"),
+                       points.withColumnRenamed("__f", "__f0"), [*by, "__cell"])
+    ends = join_groups(ends, points.select(*by, (cell - 1).alias("__cell"), F.col("__f").alias("__f1")),
+                       [*by, "__cell"])
+
+    def between(part: Column) -> Column:
+        return F.col("__f0") * (1 - part) + F.col("__f1") * part
+
+    # Between two grid points a density is greatest at an outermost value.
+    tops = ends.groupBy(*by).agg(F.max(F.greatest(between(F.col("__first")), between(F.col("__last")))).alias("__top"))
+    known = join_groups(ends, tops, by).select(*by, "__cell", "__f0", "__f1", "__top")
+    named = known.withColumnsRenamed({c: f"__of_{c}" for c in [*by, "__cell"]})
+    same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in [*by, "__cell"]]
+    return (placed.join(named, same, "left")
+            .select(*df.columns, (between(part) / F.col("__top")).alias("relative_density")))

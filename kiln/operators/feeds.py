@@ -519,3 +519,59 @@ def fan_out(events: DataFrame, queues: Sequence[str]) -> DataFrame:
     if not queues:
         return events.select("message_id", F.lit(None).cast("string").alias("queue_url")).limit(0)
     return events.select("message_id", F.explode(F.array(*[F.lit(q) for q in queues])).alias("queue_url"))
+
+
+# ------------------------------------------------------------------ comparing and repairing reports
+
+
+def next_month(month: Column) -> Column:
+    """The month after ``month`` (yyyyMM); null for an impossible month."""
+    following = F.add_months(F.try_to_date(F.concat(month, F.lit("01")), "yyyyMMdd"), 1)
+    return F.date_format(following, "yyyyMM")
+
+
+def month_changes(entries: DataFrame) -> DataFrame:
+    """Compare the numbers of each report with those of the month before.
+
+    ``entries`` are report entries with ``advertiser``, ``audience``,
+    ``report``, ``end_date``, ``entry`` and ``value_json``.  A month counts by its latest
+    end date that has a number, and gives rows only if there is one.  Every number
+    is sent to its own month and to the next, where one aggregation pairs them.
+    """
+    series = ["advertiser", "audience", "report"]
+    numbers = written(
+        entries.filter(F.col("value_json").rlike("^-?[0-9]"))
+        .select(*series, F.substring("end_date", 1, 6).alias("month"), "end_date", "entry",
+                F.col("value_json").cast("double").alias("number")), "report-numbers")
+    months = numbers.groupBy(*series, "month").agg(F.max("end_date").alias("end_date"))
+    latest = numbers.join(months, [*series, "month", "end_date"], "left_semi")
+    none = F.lit(None).cast("double")
+    sent = latest.select(*series, "entry", F.inline(F.array(
+        F.struct(F.col("month"), F.col("number").alias("value"), none.alias("previous")),
+        F.struct(next_month(F.col("month")).alias("month"), none.alias("value"),
+                 F.col("number").alias("previous")))))
+    paired = (sent.join(months.select(*series, "month"), [*series, "month"], "left_semi")
+              .groupBy(*series, "month", "entry")
+              .agg(F.max("value").alias("value"), F.max("previous").alias("previous")))
+    change = F.col("value") - F.col("previous")
+    return paired.select("advertiser", "month", "audience", "report", "entry", "value", "previous",
+                         change.alias("change"),
+                         (100 * change / F.nullif(F.col("previous"), F.lit(0.0))).alias("change_pct"))
+
+
+def incomplete_reports(consumed: DataFrame) -> DataFrame:
+    """Periods whose newest report lacks what earlier runs had published.
+
+    ``consumed`` are manifest rows with the ``run_ts`` that read them.  Returns
+    ``advertiser``, ``end_date``, ``last_run_ts`` and ``missing``, the sorted
+    ``audience/report`` names that only earlier runs had.
+    """
+    keys = ["advertiser", "end_date"]
+    published = consumed.groupBy(*keys, "audience", "report").agg(F.max("run_ts").alias("run"))
+    name = F.concat_ws("/", "audience", "report")
+    periods = published.groupBy(*keys).agg(F.max("run").alias("last_run_ts"),
+                                           F.collect_list(F.struct("run", name.alias("name"))).alias("all"))
+    lacking = F.filter("all", lambda p: p["run"] < F.col("last_run_ts"))
+    return (periods.select(*keys, "last_run_ts",
+                           F.array_sort(F.array_distinct(F.transform(lacking, lambda p: p["name"]))).alias("missing"))
+            .filter(F.size("missing") > 0))

@@ -1,12 +1,14 @@
-"""Unpenalised logistic regression with standard errors."""
+"""Unpenalised logistic regression with standard errors; rates of similar rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.positions import join_groups
+
 
 class SeparationError(ValueError):
     """The maximum-likelihood estimate does not exist (separable data)."""
@@ -49,3 +51,25 @@ def logistic_fit(df: DataFrame, label: str, features: Sequence[str],
     names = ["intercept"] + list(features)
     rows = list(zip(names, coefs, errors))
     return df.sparkSession.createDataFrame(rows, "term string, coefficient double, std_error double")
+
+
+def out_of_fold_rates(df: DataFrame, fold: str, label: str, levels: Sequence[Sequence[str]],
+                      weights: Sequence[float], out: str = "probability") -> DataFrame:
+    """Add ``out``: the chance that ``label`` is 1, learned from other folds only.
+
+    ``levels`` are lists of category columns from coarse to fine, each holding
+    the one before.  The rate of a fine group leans on that of the coarser one
+    as if ``weights`` more rows had the coarse rate, so small and unseen groups
+    have a usable rate too; the coarsest leans on one half.  One aggregation
+    counts all folds; what follows works on a row per fold and group.
+    """
+    finest = list(levels[-1])
+    counts = df.groupBy(fold, *finest).agg(F.coalesce(F.sum(label), F.lit(0)).cast("double").alias("__ones"),
+                                           F.count(label).alias("__n"))
+    rate = F.lit(0.5)
+    for keys, weight in zip(levels, weights, strict=True):
+        group = [F.lit(0), *keys]
+        ones, n = (F.sum(c).over(Window.partitionBy(*group)) - F.sum(c).over(Window.partitionBy(fold, *group))
+                   for c in ("__ones", "__n"))
+        rate = (ones + weight * rate) / (n + weight)
+    return join_groups(df, counts.select(fold, *finest, rate.alias(out)), [fold, *finest])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.text import ascii_form, count_line, word_tokens
 from kiln.operators.positions import positions
+from kiln.runtime import materialize
 
 
 def tokenize(df: DataFrame, text: str = "text", keep: Sequence[str] = (),
@@ -84,3 +85,37 @@ def frequent_words(tokens: DataFrame, share: float = 0.001) -> DataFrame:
     total = counts.agg(F.sum("n")).scalar()
     return (counts.filter(F.col("n") >= total * F.lit(share))
             .select("word", F.col("n").cast("double").alias("n_est")))
+
+
+def word_pairs(df: DataFrame, by: str, order: str, text: str = "text") -> DataFrame:
+    """``(first_word, second_word, n)``: how often a word follows another.
+
+    The texts of a group ``by``, in the order ``order``, form one sequence of
+    words; texts without words do not interrupt it.  Pairs within a text are
+    counted in place.  For those across texts only the outer words of each text
+    are numbered and joined, so a group may hold most of the rows.
+    """
+    words = word_tokens(F.col(text))
+    rows = df.select(by, order, words.alias("words")).filter(F.size("words") > 0)
+    # The second array is shorter by one: its missing last entry ends no pair.
+    inside = rows.select(F.inline(F.arrays_zip("words", F.expr("slice(words, 2, size(words))")))) \
+        .toDF("first_word", "second_word").filter(F.col("second_word").isNotNull())
+    ends = positions(rows.select(by, order, F.get("words", F.lit(0)).alias("head"),
+                                 F.element_at("words", -1).alias("tail")), [order], [by])
+    heads = ends.select(F.col(by).alias("__by"), (F.col("position") - 1).alias("__before"),
+                        F.col("head").alias("second_word"))
+    across = (ends.join(heads, F.col(by).eqNullSafe(F.col("__by")) & (F.col("position") == F.col("__before")))
+              .select(F.col("tail").alias("first_word"), "second_word"))
+    return inside.unionAll(across).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def collocations(pairs: DataFrame, min_count: int = 5) -> DataFrame:
+    """Pairs found ``min_count`` times or more, with ``lift``: how many times
+    as often they meet as they would if words followed each other by chance."""
+    pairs = materialize(pairs, "word-pairs")
+    total = pairs.agg(F.sum("n").cast("double")).scalar()
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").cast("double").alias("__a"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").cast("double").alias("__b"))
+    return (pairs.filter(F.col("n") >= min_count).join(firsts, "first_word").join(seconds, "second_word")
+            .select("first_word", "second_word", "n",
+                    (F.col("n") * total / (F.col("__a") * F.col("__b"))).alias("lift")))

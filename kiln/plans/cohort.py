@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kiln.operators import density as D
 from kiln.operators import tabular as T
 from kiln.operators.bootstrap import group_mean_ci
-from kiln.operators.model import logistic_fit
+from kiln.operators.model import logistic_fit, out_of_fold_rates
 from kiln.sources.tables import read_table
 
 PORT_ORDER = ("S", "C", "Q")
@@ -183,6 +183,33 @@ def cohort_summary(spark: SparkSession, folder: str, n_boot: int = 2000,
         .select("view", "x", "hue", "n", "mean", "lo", "hi")
 
 
+# ---------------------------------------------------------------- predictions
+
+FOLDS = 5
+
+
+def predict_survival(df: DataFrame) -> DataFrame:
+    """Each passenger's chance of survival, learned from the passengers of the
+    other folds (``PassengerId`` modulo 5): ``(PassengerId, fold, probability,
+    predicted)``.
+
+    ``df`` is a passenger list from any source, such as a CSV file read with
+    ``read_csv_table``.  Passengers count as similar by sex and class, then also by
+    being a child; missing values form groups of their own.
+    """
+    rows = df.select("PassengerId", F.pmod("PassengerId", F.lit(FOLDS)).cast("int").alias("fold"),
+                     "Survived", "Sex", "Pclass", (F.col("Age") < CHILD_BELOW).alias("child"))
+    rated = out_of_fold_rates(rows, "fold", "Survived",
+                              [[], ["Sex", "Pclass"], ["Sex", "Pclass", "child"]], [1.0, 1.0, 20.0])
+    return rated.select("PassengerId", "fold", "probability",
+                        (F.col("probability") >= 0.5).cast("int").alias("predicted"))
+
+
+def survival_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival chances of all passengers, each from a model that never saw them."""
+    return predict_survival(passengers(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PASSENGERS_SQL = """(SELECT * REPLACE (CASE WHEN isnan(Age) THEN NULL ELSE Age END AS Age)

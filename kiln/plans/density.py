@@ -56,6 +56,13 @@ def event_value_density(spark: SparkSession, folder: str) -> DataFrame:
     return D.kernel_density(events, "value", ["event_type"], POINTS, PAD)
 
 
+def measurement_rarity(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual each measurement is within its series: 1 for the most usual
+    value, near 0 for outliers."""
+    scored = D.relative_density(measurements(spark, folder), "value", ["series"])
+    return scored.select("series", "obs_id", "value", "relative_density")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _KERNEL_SQL = """
@@ -110,3 +117,15 @@ SELECT series, obs_id, i, x,
             THEN 0.4 * k / max(k) OVER (PARTITION BY obs_id) END AS kernel
 FROM k
 """
+
+MEASUREMENT_RARITY_SQL = """
+WITH v AS (SELECT series, obs_id, value FROM measurements WHERE isfinite(value)),
+s AS (SELECT series, CASE WHEN min(value) < max(value)
+                          THEN stddev_pop(value) * pow(4 / (3 * count(*)), 0.2) END AS h
+      FROM v GROUP BY series),
+c AS (SELECT series, value, count(*) AS n FROM v GROUP BY ALL),
+f AS (SELECT a.series, a.value, sum(b.n * exp(-0.5 * pow((a.value - b.value) / h, 2))) AS f
+      FROM c a JOIN c b USING (series) JOIN s USING (series) GROUP BY ALL)
+SELECT series, obs_id, v.value, f / max(f) OVER (PARTITION BY series) AS relative_density
+FROM v JOIN f USING (series, value)
+"""

@@ -462,6 +462,41 @@ def report_entry_counts(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce(F.col("n_entries"), F.lit(0)).alias("n_entries")))
 
 
+def month_on_month_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every number of the monthly reports beside that of the month before, to
+    show what rose, fell, appeared or vanished."""
+    return FD.month_changes(feed_entries(spark, folder))
+
+
+def repaired_reports(t: FeedTables) -> DataFrame:
+    """Complete documents for periods whose newest report, made from late files
+    only, lacks reports that earlier runs had published."""
+    runs = t.ledger.groupBy("path").agg(F.min("run_ts").alias("run_ts"))
+    consumed = materialize(t.manifest().join(runs, "path"), "consumed-files")
+    broken = FD.incomplete_reports(consumed)
+    keys = ["advertiser", "end_date"]
+    files = consumed.join(broken, keys, "left_semi").drop("run_ts")
+    return broken.join(build_reports(t, files, keys), keys).select(
+        *keys, "start_date", "last_run_ts", "missing", "document")
+
+
+def report_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The reports that need repair, rebuilt from all files consumed so far."""
+    return repaired_reports(FeedTables.load(spark, folder))
+
+
+def write_repairs(repairs: DataFrame, root: str, target_prefix: str, run_ts: str) -> None:
+    """Write each rebuilt document as a new object, stamped with ``run_ts``.
+
+    The stamp must be later than the runs that are repaired, so that no
+    published report has the same name.
+    """
+    run = ts_literal(run_ts)
+    if not repairs.filter(F.col("last_run_ts") >= run).isEmpty():
+        raise ValueError(f"a report was published at or after {run_ts}; repair with a later time")
+    write_reports(FD.with_report_names(repairs, target_prefix, run), root)
+
+
 FEED_DELIVERY_DELAYS_SQL = f"""
 WITH r AS ({FEED_RUN_ASSIGNMENT_SQL}),
 m AS ({FEED_MANIFEST_SQL})

@@ -60,6 +60,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY n DESC, word) A
 SELECT book_id, CAST(rank AS INTEGER) AS rank, word, n FROM r WHERE rank <= 10
 """.format(by_book=WORD_FREQUENCIES_BY_BOOK_SQL)
 
+WORD_COLLOCATIONS_SQL = """
+WITH t AS ({tokens}),
+p AS (SELECT word AS first_word,
+             lead(word) OVER (PARTITION BY book_id ORDER BY line_no, token_no) AS second_word FROM t),
+c AS (SELECT first_word, second_word, count(*) AS n FROM p WHERE second_word IS NOT NULL GROUP BY ALL)
+SELECT first_word, second_word, n,
+       n::DOUBLE * (SELECT sum(n) FROM c) / (a.n_first::DOUBLE * b.n_second) AS lift
+FROM c JOIN (SELECT first_word, sum(n) AS n_first FROM c GROUP BY ALL) a USING (first_word)
+JOIN (SELECT second_word, sum(n) AS n_second FROM c GROUP BY ALL) b USING (second_word)
+WHERE n >= 5
+""".format(tokens=LINE_TOKENS_SQL)
+
 
 def _book_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "book_lines")
@@ -120,3 +132,9 @@ def distinct_words_estimate(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_words_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Words making up at least a thousandth of all tokens: ``(word, n_est)``."""
     return W.frequent_words(W.tokenize(_book_lines(spark, folder)), 0.001)
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of the book text: neighbouring words that occur together at
+    least five times, and how much more often than chance they do."""
+    return W.collocations(W.word_pairs(_book_lines(spark, folder), "book_id", "line_no"))

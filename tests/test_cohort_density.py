@@ -10,8 +10,9 @@ from kiln.operators.bootstrap import group_mean_ci
 from kiln.operators.model import SeparationError, logistic_fit
 from kiln.plans import cohort as C
 from kiln.plans import density as P
+from kiln.sources.csv import read_csv_table
 from tests.conftest import data_root, sf_dir
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -175,3 +176,60 @@ def test_separable_data_fail(spark):
     df = spark.createDataFrame([(0, 0), (0, 0), (1, 1), (1, 1), (0, 0), (1, 1)], "y int, x int")
     with pytest.raises(SeparationError):
         logistic_fit(df, "y", ["x"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rarity_is_near_the_exact_kernel_sum(spark, folder):
+    path = f"{data_root()}/{folder}"
+    exact = {r[1]: r[3] for r in duck(path).execute(P.MEASUREMENT_RARITY_SQL).fetchall()}
+    got = {r["obs_id"]: r["relative_density"] for r in P.measurement_rarity(spark, path).collect()}
+    assert got.keys() == exact.keys()
+    for k, want in exact.items():
+        assert (got[k] is None) == (want is None), k
+        assert want is None or abs(got[k] - want) < 1e-3, (k, got[k], want)
+
+
+def test_rarity_of_equal_shifted_and_single_values(spark):
+    values = [0.0, 0.1, 0.1, 0.4, 5.0]
+    rows = ([("near", i, v) for i, v in enumerate(values)] + [("far", i, v + 1e6) for i, v in enumerate(values)]
+            + [("same", i, 7.25) for i in range(9)] + [("one", 0, 3.0), ("one", 1, None), ("one", 2, math.inf)])
+    df = spark.createDataFrame(rows, "series string, id long, value double").repartition(7)
+    got = {(r["series"], r["id"]): r["relative_density"]
+           for r in D.relative_density(df, "value", ["series"]).collect()}
+    assert len(got) == 20
+    assert all(got["same", i] is None for i in range(9)) and got["one", 0] is None
+    assert max(got["near", i] for i in range(5)) == pytest.approx(1.0)
+    assert got["near", 1] == got["near", 2] and got["near", 4] < 0.5
+    assert all(got["near", i] == pytest.approx(got["far", i], abs=1e-3) for i in range(5))
+
+
+def _squared_error(pairs):
+    return sum((p - y) ** 2 for p, y in pairs) / len(pairs)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", *FOLDERS])
+def test_survival_predictions_are_as_good_as_group_rates(spark, folder):
+    people = C.passengers(spark, f"{data_root()}/{folder}").toPandas()
+    got = C.survival_predictions(spark, f"{data_root()}/{folder}").toPandas()
+    assert len(got) == len(people) and got["probability"].between(0, 1).all()
+    chance = dict(zip(got["PassengerId"], got["probability"]))
+    simple = []
+    for fold in range(5):
+        mine = people["PassengerId"] % 5 == fold
+        rates = people[~mine].groupby(["Sex", "Pclass"])["Survived"].mean().to_dict()
+        overall = people[~mine]["Survived"].mean()
+        simple += [(rates.get((r.Sex, r.Pclass), overall), r.Survived) for r in people[mine].itertuples()]
+    ours = [(chance[r.PassengerId], r.Survived) for r in people.itertuples()]
+    assert _squared_error(ours) <= _squared_error(simple) + 0.01
+
+
+def test_predictions_ignore_their_own_fold_and_read_csv(spark, tmp_folder):
+    table = C.passengers(spark, sf_dir("0.001"))
+    flipped = table.withColumn("Survived", F.when(F.col("PassengerId") % 5 == 2, 1 - F.col("Survived"))
+                               .otherwise(F.col("Survived")))
+    table.write.option("header", True).option("nullValue", "NA").option("escape", '"').csv(f"{tmp_folder}/people")
+    listed = read_csv_table(spark, f"{tmp_folder}/people")
+    of = lambda df: {r["PassengerId"]: r["probability"] for r in C.predict_survival(df).collect()}
+    want = of(table)
+    assert {k: v for k, v in of(flipped).items() if k % 5 == 2} == {k: v for k, v in want.items() if k % 5 == 2}
+    assert of(listed) == want

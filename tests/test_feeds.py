@@ -292,3 +292,72 @@ def test_feed_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def _changes(entries):
+    """Plain month comparison of entry rows."""
+    numbers = [(r["advertiser"], r["audience"], r["report"], r["end_date"], r["entry"], json.loads(r["value_json"]))
+               for r in entries]
+    numbers = [n for n in numbers if isinstance(n[5], (int, float)) and not isinstance(n[5], bool)]
+    last = {}
+    for n in numbers:
+        last[n[:3], n[3][:6]] = max(last.get((n[:3], n[3][:6]), ""), n[3])
+    months = {}
+    for n in numbers:
+        if last[n[:3], n[3][:6]] == n[3]:
+            months.setdefault((n[:3], n[3][:6]), {})[n[4]] = float(n[5])
+    out = {}
+    for (series, month), now in months.items():
+        year, number = int(month[:4]), int(month[4:])
+        before = f"{year - (number == 1):04}{(number - 2) % 12 + 1:02}" if 1 <= number <= 12 else None
+        then = months.get((series, before), {})
+        for entry in now.keys() | then.keys():
+            out[(*series, month, entry)] = (now.get(entry), then.get(entry))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_month_changes_match_plain_comparison(spark, folder):
+    path = f"{data_root()}/{folder}"
+    want = _changes(P.feed_entries(spark, path).collect())
+    rows = P.month_on_month_changes(spark, path).collect()
+    got = {(r["advertiser"], r["audience"], r["report"], r["month"], r["entry"]): (r["value"], r["previous"])
+           for r in rows}
+    assert len(rows) == len(got) and got == want
+
+
+def test_month_changes_of_january_and_impossible_months(spark):
+    rows = [("20231231", "a", "2"), ("20240130", "a", "9"), ("20240131", "a", "3"), ("20240131", "b", "0"),
+            ("20240131", "t", '"5"'), ("20241301", "a", "1"), ("20240229", "b", "4")]
+    entries = spark.createDataFrame([("x", "all", "r", *r) for r in rows],
+                                    "advertiser string, audience string, report string, end_date string,"
+                                    " entry string, value_json string")
+    got = {(r["month"], r["entry"]): (r["value"], r["previous"], r["change"], r["change_pct"])
+           for r in FD.month_changes(entries).collect()}
+    assert got == {("202312", "a"): (2, None, None, None), ("202401", "a"): (3, 2, 1, 50),
+                   ("202401", "b"): (0, None, None, None), ("202402", "a"): (None, 3, None, None),
+                   ("202402", "b"): (4, 0, 4, None), ("202413", "a"): (1, None, None, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_repairs_match_plain_rules(spark, folder, tmp_folder):
+    path = f"{data_root()}/{folder}"
+    settings, listing, lines, _ = R.load(path)
+    runs = {r["path"]: r["run_ts"] for r in spark.read.parquet(f"{path}/processed_files.parquet").collect()}
+    files = {p: f for p, f in R.manifest(settings, listing).items() if p in runs}
+    documents = R.documents(files, lines, float(settings["min_key_value"]))
+    published = {}
+    for p, f in files.items():
+        published.setdefault((f["advertiser"], f["end_date"]), {}).setdefault(runs[p], set()).add(
+            f"{f['audience']}/{f['report']}")
+    missing = {k: sorted(set().union(*by.values()) - by[max(by)]) for k, by in published.items()}
+    repairs = P.report_repairs(spark, path)
+    got = {(r["advertiser"], r["end_date"]): r for r in repairs.collect()}
+    assert {k: r["missing"] for k, r in got.items()} == {k: m for k, m in missing.items() if m}
+    for k, r in got.items():
+        assert r["last_run_ts"] == max(published[k]) and _same_json(json.loads(r["document"]), documents[k])
+    P.write_repairs(repairs, tmp_folder, "fixed/", "2030-01-01 00:00:00")
+    assert sum(len(names) for _, _, names in os.walk(tmp_folder)) == len(got)
+    if got:
+        with pytest.raises(ValueError, match="later time"):
+            P.write_repairs(repairs, tmp_folder, "fixed/", "2000-01-01 00:00:00")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from kiln.operators import words as W
 from kiln.operators.positions import positions
 from kiln.plans import words as P
-from tests.conftest import sf_dir
+from tests.conftest import data_root, sf_dir
 from tests.oracle import assert_same
 
 
@@ -91,3 +91,17 @@ def test_listing_file_round_trip(spark, tmp_folder):
     back = [r["value"] for r in spark.read.text(out).collect()]
     want = [r["line"] for r in listing.orderBy("position").collect()]
     assert back == want and all(":\t\t" in x for x in back)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_collocations_match_reference_sql(spark, folder):
+    path = f"{data_root()}/{folder}"
+    assert_same(P.word_collocations(spark, path), path, P.WORD_COLLOCATIONS_SQL)
+
+
+def test_pairs_cross_lines_but_not_books(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, "no no"), (1, 2, ""), (1, 3, None), (1, 4, "No"), (1, 5, "end"), (2, 1, "no end"), (3, 1, "one")],
+        "book long, line int, text string")
+    got = {(r[0], r[1]): r[2] for r in W.word_pairs(lines, "book", "line").collect()}
+    assert got == {("no", "no"): 2, ("no", "end"): 2}
