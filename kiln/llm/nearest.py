@@ -31,22 +31,38 @@ def _best_of_part(k: int, lines: int, threshold: float, share: float, seed: int)
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         centres = unit @ directions[:-1]
         wanted = min(len(ids), int(share * len(ids)) + k + 1)
+        widths: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def window(q: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+            """Where the window of a query begins and ends on every line."""
+            while len(widths) <= width:
+                radius = 0.25 * 1.2 ** len(widths)
+                widths.append(tuple(np.stack([np.searchsorted(r, c) for r, c in
+                                              zip(ranked, (centres + d).T, strict=True)], axis=1)
+                                    for d in (-radius, radius)))
+            return widths[width][0][q], widths[width][1][q]
+
         out = [], [], []
-        start = 0.25
+        first_width = 0
         for turn, q in enumerate(np.argsort(own, kind="stable")):
-            query, radius = queries[q], start
+            query, width = queries[q], first_width
+            low, high = window(q, width)
+            hits = np.bincount(np.concatenate([o[i:j] for o, i, j in zip(order, low, high, strict=True)]),
+                               minlength=len(ids))
             while True:
-                seen = [o[slice(*np.searchsorted(r, (c - radius, c + radius)))]
-                        for o, r, c in zip(order, ranked, centres[q], strict=True)]
-                hits = np.bincount(np.concatenate(seen), minlength=len(ids))
                 found = np.flatnonzero(hits >= threshold * lines)
-                if len(found) >= wanted or min(map(len, seen)) == len(ids):
+                if len(found) >= wanted or (high - low).min() == len(ids):
                     break
-                radius *= 1.2
+                width += 1
+                wider = window(q, width)  # only what the wider windows add is counted
+                added = [o[i:j] for o, i, j in zip(order, wider[0], low, strict=True)]
+                added += [o[i:j] for o, i, j in zip(order, high, wider[1], strict=True)]
+                hits += np.bincount(np.concatenate(added), minlength=len(ids))
+                low, high = wider
             if not turn:  # other queries need about as wide a window as the first
-                start = radius / 1.2
+                first_width = max(0, width - 1)
             found = found[ids[found] != own[q]]
-            score = (candidates[found] * query).sum(axis=1)
+            score = np.einsum("ij,j->i", candidates[found], query)
             first = top(score, ids[found], k)
             out[0].append(np.full(len(first), q))
             out[1].append(found[first])
