@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 SHARD_TOKENS = 1 << 21
+#: White space that would take the splitting pattern beyond its stack.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}+")
 _K1, _B = 1.2, 0.75
 _SCHEMA = ("sequence_id long, offset long, start long, length long, doc_tokens long, ids binary")
 
@@ -34,6 +37,23 @@ def load_tokenizer(rank_file: str) -> tiktoken.Encoding:
                              special_tokens=SPECIAL)
 
 
+def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> list[int]:
+    """The ids of a text of any length; null has none.
+
+    The vocabulary makes one piece of white space but for its last character,
+    which belongs to what follows.  Very long white space is cut out as such.
+    """
+    text = text or ""
+    out, at = [], 0
+    for space in _LONG_SPACE.finditer(text):
+        ends = space.end() == len(text) or text.startswith(tuple(SPECIAL), space.end())
+        until = space.end() if ends else space.end() - 1
+        out += tokenizer.encode(text[at:space.start()], allowed_special="all")
+        out += tokenizer._encode_single_piece(text[space.start():until])
+        at = until
+    return out + tokenizer.encode(text[at:], allowed_special="all")
+
+
 class _Index:
     """BM25 postings over the token ids of a shard's items."""
 
@@ -127,7 +147,7 @@ def pack_documents(documents: DataFrame, rank_file: str, window: int = 2048, end
             names, ids, size = [], [], 0
             for batch in batches:
                 for name, text in zip(batch.column(0), batch.column(1), strict=True):
-                    tokens = tokenizer.encode(text.as_py() or "", allowed_special="all")
+                    tokens = token_ids(tokenizer, text.as_py())
                     tokens.append(end_id)
                     names.append(name)
                     ids.append(np.array(tokens, dtype="<u4"))

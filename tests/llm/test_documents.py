@@ -193,8 +193,11 @@ def test_tokens_equal_the_published_tokenizer():
 
     published = Tokenizer.from_file(queries.tokenizer_file().replace(".tiktoken", ".json"))
     own = packing.load_tokenizer(queries.tokenizer_file())
-    for _, text in corpus() + [(0, "it's <|endoftext|>　x  \n\n y  1²½ 'll 👩‍🚀")]:
-        assert own.encode(text or "", allowed_special="all") == \
+    space = " " * 1_000_001
+    odd = ["it's <|endoftext|>　x  \n\n y  1²½ 'll 👩‍🚀",
+           f"a{space}b{space}", f"\n{space}<|endoftext|>{space}\n!"]
+    for text in [t for _, t in corpus()] + odd:
+        assert packing.token_ids(own, text) == \
             published.encode(text or "", add_special_tokens=False).ids
 
 
