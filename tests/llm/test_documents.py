@@ -214,6 +214,16 @@ def test_license_notices_with_small_changes(spark):
     assert rows[0][1][first["start"]:first["end"]].startswith("Permission")
 
 
+def test_full_licenses_and_headers_are_told_apart(spark):
+    names = [n for n in licenses.NOTICES if n.endswith((" text", " header", " grant")) or n.startswith("CC-")]
+    rows = [(i, f"Made up for the test.\n{licenses.NOTICES[n]}\nint main") for i, n in enumerate(names)]
+    out = licenses.license_notices(frame(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in out) == list(enumerate(names))
+    for r in out:
+        text = rows[r["doc_id"]][1]
+        assert r["coverage"] == 1 and r["end"] - r["start"] > 0.9 * (len(text) - 31)
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(9)
     docs, labels = [], []
