@@ -1,10 +1,11 @@
 """Pack documents into token sequences next to lexically similar ones.
 
-Each task reads its documents shard by shard and indexes a shard's token ids
-by BM25.  The longest unused document starts a sequence, the best-scoring
-unused neighbours fill it, and the first that is too long is cut to close it;
-its rest stays in the index.  A shard has a fixed number of tokens, so memory
-is bounded, and no rows are shuffled: a lost task is redone by itself.
+Documents are tokenized once and dealt into shards by a min-hash of their rare
+terms, so that similar ones meet in a shard wherever they stood in the input.
+Each shard is indexed by BM25.  The longest unused document starts a sequence,
+the best-scoring unused neighbours fill it, and the first that is too long is
+cut to close it; its rest stays in the index.  A shard has a fixed number of
+tokens, so memory is bounded.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from kiln.runtime import materialize
+
 #: How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
@@ -26,6 +29,7 @@ SHARD_TOKENS = 1 << 21
 #: White space that would take the splitting pattern beyond its stack.
 _LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}+")
 _K1, _B = 1.2, 0.75
+_MIN_HASHES = 3
 _SCHEMA = ("sequence_id long, offset long, start long, length long, doc_tokens long, ids binary")
 
 
@@ -37,21 +41,42 @@ def load_tokenizer(rank_file: str) -> tiktoken.Encoding:
                              special_tokens=SPECIAL)
 
 
-def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> list[int]:
-    """The ids of a text of any length; null has none.
-
-    The vocabulary makes one piece of white space but for its last character,
-    which belongs to what follows.  Very long white space is cut out as such.
-    """
+def _token_array(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
     text = text or ""
     out, at = [], 0
     for space in _LONG_SPACE.finditer(text):
         ends = space.end() == len(text) or text.startswith(tuple(SPECIAL), space.end())
         until = space.end() if ends else space.end() - 1
-        out += tokenizer.encode(text[at:space.start()], allowed_special="all")
-        out += tokenizer._encode_single_piece(text[space.start():until])
+        out.append(tokenizer.encode_to_numpy(text[at:space.start()], allowed_special="all"))
+        out.append(np.array(tokenizer._encode_single_piece(text[space.start():until]), dtype=np.uint32))
         at = until
-    return out + tokenizer.encode(text[at:], allowed_special="all")
+    out.append(tokenizer.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(out)
+
+
+def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> list[int]:
+    """The ids of a text of any length; null has none.
+
+    The vocabulary makes one piece of white space but for its last character,
+    which belongs to what follows.  Very long white space is cut out as such.
+    """
+    return _token_array(tokenizer, text).tolist()
+
+
+class _MinHash:
+    """Weighted min-hashes of token ids; similar documents tend to have the same.
+
+    A vocabulary numbers its terms from the most common on, so a term's weight
+    grows with its id, and with its count in the document.
+    """
+
+    def __init__(self, n_terms: int, seed: int = 0):
+        weight = np.arange(1, n_terms + 1, dtype=np.float64) ** 2
+        self.draws = np.random.default_rng(seed).exponential(size=(_MIN_HASHES, n_terms)) / weight
+
+    def __call__(self, ids: np.ndarray) -> bytes:
+        terms, counts = np.unique(ids, return_counts=True)
+        return terms[np.argmin(self.draws[:, terms] / counts, axis=1)].astype(">u4").tobytes()
 
 
 class _Index:
@@ -125,6 +150,11 @@ def pack_shard(documents: list[np.ndarray], window: int,
         yield sequence
 
 
+def _stored(n_terms: int) -> str:
+    """The smallest number type for the ids of a vocabulary."""
+    return "<u2" if n_terms <= 1 << 16 else "<u4"
+
+
 def pack_documents(documents: DataFrame, rank_file: str, window: int = 2048, end_id: int = 1,
                    shard_tokens: int = SHARD_TOKENS,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,23 +165,34 @@ def pack_documents(documents: DataFrame, rank_file: str, window: int = 2048, end
     document), ``length``, ``doc_tokens`` and ``ids`` (its token ids as
     little-endian 32-bit numbers).  Every document ends with ``end_id``, so a
     null or empty text still has one token.  Rows are packed one by one, so
-    repeated rows or ids stay apart.  ``rank_file`` must be readable by that path on all
-    executors.
+    repeated rows or ids stay apart.  ``rank_file`` must be readable by that path on the
+    driver and all executors.
     """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stored = _stored(max(load_tokenizer(rank_file).n_vocab, end_id + 1))
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(rank_file)
+        min_hash = _MinHash(max(tokenizer.n_vocab, end_id + 1))
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            ids = [np.append(_token_array(tokenizer, text.as_py()), np.uint32(end_id)) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([min_hash(x) for x in ids], type=pa.binary()),
+                 pa.array(rng.integers(1 << 62, size=len(ids))),
+                 pa.array([x.astype(stored).tobytes() for x in ids], type=pa.binary())],
+                names=[id_col, "_near", "_turn", "_ids"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Task attempts of one partition give the same ids; partitions never share one.
         sequence_id = TaskContext.get().partitionId() << 40
 
         def shards() -> Iterator[tuple[list, list[np.ndarray]]]:
             names, ids, size = [], [], 0
             for batch in batches:
-                for name, text in zip(batch.column(0), batch.column(1), strict=True):
-                    tokens = token_ids(tokenizer, text.as_py())
-                    tokens.append(end_id)
+                for name, tokens in zip(batch.column(0), batch.column(1), strict=True):
                     names.append(name)
-                    ids.append(np.array(tokens, dtype="<u4"))
-                    size += len(tokens)
+                    ids.append(np.frombuffer(tokens.as_py(), dtype=stored).astype("<u4"))
+                    size += len(ids[-1])
                     if size >= shard_tokens:
                         yield names, ids
                         names, ids, size = [], [], 0
@@ -177,4 +218,9 @@ def pack_documents(documents: DataFrame, rank_file: str, window: int = 2048, end
                 names=[id_col, "sequence_id", "offset", "start", "length", "doc_tokens", "ids"])
 
     kind = documents.schema[id_col].dataType.simpleString()
-    return documents.select(id_col, text_col).mapInArrow(pack, f"`{id_col}` {kind}, {_SCHEMA}")
+    tokens = materialize(documents.select(id_col, text_col).mapInArrow(
+        tokenize, f"`{id_col}` {kind}, _near binary, _turn long, _ids binary"), "tokens")
+    # The random turn lets many equal documents spread over several tasks.
+    order = ["_near", "_turn"]
+    return (tokens.repartitionByRange(*order).sortWithinPartitions(*order).select(id_col, "_ids")
+            .mapInArrow(pack, f"`{id_col}` {kind}, {_SCHEMA}"))

@@ -188,6 +188,17 @@ def test_packing_is_a_round_trip(spark):
         assert sequence.length.sum() <= 128
 
 
+def test_packing_finds_neighbours_all_over_the_input(spark):
+    rng = random.Random(4)
+    themes = [[f"{rng.choice(WORDS)}{rng.choice(WORDS)}{t}" for _ in range(12)] for t in range(20)]
+    rows = [(i, " ".join(rng.choices(themes[i % 20], k=60))) for i in range(1200)]
+    documents = frame(spark, rows).repartitionByRange(8, "doc_id")
+    pieces = packing.pack_documents(documents, queries.tokenizer_file(), window=1024, shard_tokens=20_000).toPandas()
+    near = pieces.assign(theme=pieces.doc_id % 20, half=pieces.doc_id // 600).groupby("sequence_id")
+    assert near.theme.agg(lambda t: t.value_counts(normalize=True).iloc[0]).mean() > 0.8
+    assert (near.half.nunique() == 2).mean() > 0.8
+
+
 def test_tokens_equal_the_published_tokenizer():
     from tokenizers import Tokenizer
 
