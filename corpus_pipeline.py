@@ -8,7 +8,7 @@ shared folder, so a later failure does not undo an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm import line_dedup, mixing, packing, queries, simhash, toxicity
@@ -17,6 +17,8 @@ from kiln.runtime import materialize
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 MIN_DOCUMENTS = 10
+#: Repeats of a document lie at least 1 / MOST_REPEATS of the mix apart, so no part holds two.
+MIX_PARTS = queries.MOST_REPEATS + 1
 
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -53,26 +55,44 @@ def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
     A document is repeated or left out as its source needs; at the end of a
     source's share one document may be cut.  Documents without words have no
-    weight and are left out.
+    weight and are left out.  The rows are written in the order of the mix, in
+    which every source has its share early and late alike and the repeats of a
+    document lie far apart.
     """
     rows = materialize(documents.select(
         F.struct("doc_id", F.xxhash64("text").alias("body")).alias("doc"), "source",
         mixing.word_count(F.col("text")).alias("size")), "document-sizes")
     targets = mixing.source_targets(rows, queries.SOURCE_WEIGHTS, queries.MOST_REPEATS)
     taken = (mixing.mix_sources(rows, targets).groupBy("doc", "size", "pass")
-             .agg(F.sum("n_words").alias("_words"))
+             .agg(F.sum("n_words").alias("_words"), F.min("slot").alias("_slot"))
              .select(F.col("doc.doc_id").alias("_id"), F.col("doc.body").alias("_body"),
-                     F.when(F.col("_words") < F.col("size"), F.col("_words")).alias("_words")))
+                     F.when(F.col("_words") < F.col("size"), F.col("_words")).alias("_words"), "_slot"))
     joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))
                             & (F.xxhash64("text") == F.col("_body")))
+    # A fixed number of files, for packing tells early from late rows by them.
+    files = max(MIX_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = joined.repartitionByRange(files, "_slot").sortWithinPartitions("_slot")
     kind = documents.schema["n_chars"].dataType
-    return (joined.withColumn("text", mixing.first_words(F.col("text"), F.col("_words")))
+    return (ordered.withColumn("text", mixing.first_words(F.col("text"), F.col("_words")))
             .select(documents.columns).withColumn("n_chars", F.length("text").cast(kind)))
 
 
+def mix_part(documents: DataFrame) -> Column:
+    """Which of ``MIX_PARTS`` equal parts of the mix a row of its files belongs to."""
+    files = sorted(f.rsplit("/", 1)[-1] for f in documents.inputFiles())
+    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
+    firsts = [files[len(files) * k // MIX_PARTS] for k in range(1, MIX_PARTS)] if files else []
+    return sum(((name >= first).cast("int") for first in firsts), F.lit(0))
+
+
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents into pieces of training sequences, with their token ids."""
-    return packing.pack_documents(documents, queries.tokenizer_file(), queries.WINDOW)
+    """Cut the documents into pieces of training sequences, with their token ids.
+
+    Similar documents share a sequence within each part of the mix, so the
+    order of the mix holds and a document does not meet its own repeats.
+    """
+    return packing.pack_documents(documents, queries.tokenizer_file(), queries.WINDOW,
+                                  part=mix_part(documents))
 
 
 STAGES = [

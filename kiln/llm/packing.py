@@ -18,7 +18,8 @@ import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from kiln.runtime import materialize
 
@@ -157,7 +158,8 @@ def _stored(n_terms: int) -> str:
 
 def pack_documents(documents: DataFrame, rank_file: str, window: int = 2048, end_id: int = 1,
                    shard_tokens: int = SHARD_TOKENS,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text",
+                   part: Column | None = None) -> DataFrame:
     """Tokenize all documents and cut them into pieces of sequences.
 
     Returns a row per piece: the document's id, ``sequence_id``, ``offset``
@@ -165,7 +167,8 @@ def pack_documents(documents: DataFrame, rank_file: str, window: int = 2048, end
     document), ``length``, ``doc_tokens`` and ``ids`` (its token ids as
     little-endian 32-bit numbers).  Every document ends with ``end_id``, so a
     null or empty text still has one token.  Rows are packed one by one, so
-    repeated rows or ids stay apart.  ``rank_file`` must be readable by that path on the
+    repeated rows or ids stay apart.  Only documents with the same number ``part``
+    share sequences, and lower parts have lower sequence ids.  ``rank_file`` must be readable by that path on the
     driver and all executors.
     """
     stored = _stored(max(load_tokenizer(rank_file).n_vocab, end_id + 1))
@@ -177,19 +180,23 @@ def pack_documents(documents: DataFrame, rank_file: str, window: int = 2048, end
         for batch in batches:
             ids = [np.append(_token_array(tokenizer, text.as_py()), np.uint32(end_id)) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([min_hash(x) for x in ids], type=pa.binary()),
+                [batch.column(0), batch.column(2), pa.array([min_hash(x) for x in ids], type=pa.binary()),
                  pa.array(rng.integers(1 << 62, size=len(ids))),
                  pa.array([x.astype(stored).tobytes() for x in ids], type=pa.binary())],
-                names=[id_col, "_near", "_turn", "_ids"])
+                names=[id_col, "_part", "_near", "_turn", "_ids"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Task attempts of one partition give the same ids; partitions never share one.
         sequence_id = TaskContext.get().partitionId() << 40
 
         def shards() -> Iterator[tuple[list, list[np.ndarray]]]:
-            names, ids, size = [], [], 0
+            names, ids, size, last = [], [], 0, None
             for batch in batches:
-                for name, tokens in zip(batch.column(0), batch.column(1), strict=True):
+                for name, tokens, here in zip(*batch.columns, strict=True):
+                    if ids and here != last:
+                        yield names, ids
+                        names, ids, size = [], [], 0
+                    last = here
                     names.append(name)
                     ids.append(np.frombuffer(tokens.as_py(), dtype=stored).astype("<u4"))
                     size += len(ids[-1])
@@ -218,9 +225,10 @@ def pack_documents(documents: DataFrame, rank_file: str, window: int = 2048, end
                 names=[id_col, "sequence_id", "offset", "start", "length", "doc_tokens", "ids"])
 
     kind = documents.schema[id_col].dataType.simpleString()
-    tokens = materialize(documents.select(id_col, text_col).mapInArrow(
-        tokenize, f"`{id_col}` {kind}, _near binary, _turn long, _ids binary"), "tokens")
+    tokens = materialize(documents.select(
+        id_col, text_col, (F.lit(0) if part is None else part).cast("int").alias("_part")).mapInArrow(
+        tokenize, f"`{id_col}` {kind}, _part int, _near binary, _turn long, _ids binary"), "tokens")
     # The random turn lets many equal documents spread over several tasks.
-    order = ["_near", "_turn"]
-    return (tokens.repartitionByRange(*order).sortWithinPartitions(*order).select(id_col, "_ids")
+    order = ["_part", "_near", "_turn"]
+    return (tokens.repartitionByRange(*order).sortWithinPartitions(*order).select(id_col, "_ids", "_part")
             .mapInArrow(pack, f"`{id_col}` {kind}, {_SCHEMA}"))
