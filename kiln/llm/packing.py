@@ -101,14 +101,22 @@ class _Index:
         self.first = np.searchsorted(self.item[by_item], np.arange(len(items) + 1))
         self.shared = found_in > 1
 
-    def scores(self, item: int, query_terms: int) -> np.ndarray:
-        """Scores of all items for the heaviest terms that ``item`` shares with others."""
+    def scores(self, item: int, query_terms: int, left: np.ndarray, window: int) -> np.ndarray:
+        """Scores of all items for the terms that ``item`` shares with others.
+
+        The heaviest ``query_terms`` count first; as many more are added until the items that
+        score fill the window with what is ``left`` of them, or all terms are used.
+        """
         terms = self.terms[self.first[item]:self.first[item + 1]]
-        terms = terms[self.shared[terms]][:query_terms]
+        terms = terms[self.shared[terms]]
         out = np.zeros(len(self.first) - 1)
-        for t in terms:
-            at = slice(self.starts[t], self.ends[t])
-            out[self.item[at]] += self.weight[at]
+        enough = min(window, int(left.sum()))
+        for k in range(0, len(terms), query_terms):
+            for t in terms[k:k + query_terms]:
+                at = slice(self.starts[t], self.ends[t])
+                out[self.item[at]] += self.weight[at]
+            if left[out > 0].sum() >= enough:
+                break
         return out
 
 
@@ -133,7 +141,7 @@ def pack_shard(documents: list[np.ndarray], window: int,
     while unused:
         seed = next(i for i in by_length if left[i])
         room, sequence = window, []
-        scores = index.scores(seed, query_terms)
+        scores = index.scores(seed, query_terms, left, window)
         scores[seed] = np.inf
         near = np.flatnonzero(left)
         near = near[np.argsort(-scores[near], kind="stable")]

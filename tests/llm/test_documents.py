@@ -199,6 +199,15 @@ def test_packing_finds_neighbours_all_over_the_input(spark):
     assert (near.half.nunique() == 2).mean() > 0.8
 
 
+def test_packing_uses_further_terms_of_a_long_seed():
+    seed = np.arange(100)
+    close = [np.r_[np.arange(40), np.full(3, 1000 + i)] for i in range(2)]
+    strangers = [np.arange(2000 + 50 * i, 2040 + 50 * i) for i in range(20)]
+    late = np.r_[np.arange(60, 100), 5000]
+    first = next(packing.pack_shard([seed, *close, *strangers, late], window=227))
+    assert {d for d, _, _ in first} == {0, 1, 2, 23}
+
+
 def test_tokens_equal_the_published_tokenizer():
     from tokenizers import Tokenizer
 
