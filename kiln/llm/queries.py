@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import (exact_search, licenses, line_dedup, mixing, nearest, packing,
+from kiln.llm import (decontamination, exact_search, licenses, line_dedup, mixing, nearest, packing,
                       repeated_spans, sharding, simhash, toxicity)
 from kiln.runtime import materialize
 
@@ -111,3 +111,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = documents.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
                               toxicity.score(documents, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Find what all documents share with the items of a benchmark, ten words at a time."""
+    indexes = materialize(decontamination.index_documents(_table(spark, folder, "documents"), window=10), "phrase-indexes")
+    found = decontamination.shared_passages(indexes, _table(spark, folder, "benchmark"), window=10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
