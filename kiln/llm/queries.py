@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import (decontamination, exact_search, licenses, line_dedup, mixing, nearest, packing,
+from kiln.llm import (alignment, decontamination, exact_search, licenses, line_dedup, mixing, nearest, packing,
                       repeated_spans, sharding, simhash, toxicity)
 from kiln.runtime import materialize
 
@@ -25,9 +25,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The rank file of the default vocabulary, in the folder ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A vocabulary file, by default the usual rank file, in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +121,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.size("spans") > 0).alias("contaminated"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece vocabulary over all documents."""
+    return alignment.align_documents(_table(spark, folder, "documents"), tokenizer_file(),
+                                     tokenizer_file("piece_bpe_32k.model"))
