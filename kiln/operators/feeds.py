@@ -31,14 +31,13 @@ from kiln.functions import feed_names as N
 from kiln.functions.values import decimal_value, is_missing, json_leaf, json_number, json_string
 from kiln.operators.positions import join_groups, positions
 from kiln.runtime import materialize as written
+from kiln.sources.csv import split_csv
 
 KEY_VALUE = "key_value"
 COUNTS = "counts"
 STATUS_ORDER = ("empty", "header_only", "bad_width", "key_value", "counts", "unknown_format")
 TOP_K = 1000
 PIVOT = 100.0
-# A field and the comma before it; commas inside double quotes belong to the field.
-CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 BOM = "﻿"
 
 # ------------------------------------------------------------------ names, manifest
@@ -170,15 +169,6 @@ def epoch_seconds(ts: Column) -> Column:
 # ------------------------------------------------------------------ parsing lines
 
 
-def split_csv(line: Column) -> Column:
-    """Fields of a CSV line: split at commas outside double quotes; a quoted
-    field loses its quotes and doubled quotes inside become one."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
-    return F.transform(raw, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
-
-
 def restrict_to(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the files in ``files`` (a semi-join on path).
 

@@ -14,15 +14,16 @@ replays every scheduled run from then to 2025-04-01 12:00.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from copy import copy
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import feeds as FD
-from kiln.sources.feeds import list_feed_files, list_relative, read_feed_lines
+from kiln.sources.feeds import list_feed_files, read_feed_lines
+from kiln.sources.objects import write_objects
 from kiln.runtime import materialize, read_or_empty
 from kiln.sources.tables import read_settings, read_table
 
@@ -42,12 +43,10 @@ class FeedTables:
     ledger: DataFrame
     settings: dict[str, str]
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeedTables":
-        return cls(read_table(spark, folder, "feed_files"),
-                   read_table(spark, folder, "feed_lines"),
-                   read_table(spark, folder, "processed_files"),
-                   read_settings(spark, folder))
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> FeedTables:
+        """The tables of a folder; each is opened when it is first needed."""
+        return _StoredTables(spark, folder)
 
     @property
     def min_value(self) -> float:
@@ -56,6 +55,57 @@ class FeedTables:
     def manifest(self) -> DataFrame:
         return FD.feed_manifest(self.listing, self.settings["staging_prefix"])
 
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """Lines that include those of ``files``, rows of the manifest."""
+        return self.lines
+
+
+class _StoredTables(FeedTables):
+    def __init__(self, spark: SparkSession, folder: str):
+        self._place = spark, folder
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        return read_table(*self._place, "feed_files")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return read_table(*self._place, "feed_lines")
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return read_table(*self._place, "processed_files")
+
+    @cached_property
+    def settings(self) -> dict[str, str]:
+        return read_settings(*self._place)
+
+
+class FeedFolder(FeedTables):
+    """A landing folder of CSV files, of which only the files that a run needs are read.
+
+    Paths are relative to the folder and times are in UTC.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: dict[str, str],
+                 ledger: DataFrame | None = None):
+        self._place = spark, folder
+        self.settings = {"min_key_value": "200", "target_prefix": "", "processed_prefix": "",
+                         **settings, "staging_prefix": ""}
+        self.ledger = spark.createDataFrame([], "path string") if ledger is None else ledger
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        utc = F.to_utc_timestamp("modified_ts", F.current_timezone()).cast("timestamp_ntz")
+        return list_feed_files(*self._place).withColumn("modified_ts", utc)
+
+    @property
+    def lines(self) -> DataFrame:
+        return self.lines_of(self.listing)
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        return read_feed_lines(*self._place, files)
+
 
 # ------------------------------------------------------------------ file names
 
@@ -173,7 +223,7 @@ def _winner_entries(t: FeedTables, files: DataFrame, keys: list[str]) -> tuple[D
     winning files are parsed."""
     winners = FD.latest_feeds(files, keys)
     winning_files = files.join(winners.select("path"), "path", "left_semi")
-    _, entries = FD.report_entries(t.lines, winning_files, t.min_value)
+    _, entries = FD.report_entries(t.lines_of(winning_files), winning_files, t.min_value)
     return winners, entries
 
 
@@ -192,7 +242,7 @@ def build_reports(t: FeedTables, files: DataFrame, keys: list[str]) -> DataFrame
     """Documents for ``files`` grouped by ``keys``."""
     winners = FD.latest_feeds(files, keys)
     winning_files = files.join(winners.select("path"), "path", "left_semi")
-    _, entries = FD.report_entries(t.lines, winning_files, t.min_value)
+    _, entries = FD.report_entries(t.lines_of(winning_files), winning_files, t.min_value)
     return FD.assemble_reports(files, entries, keys)
 
 
@@ -348,23 +398,10 @@ FROM ({PENDING_FEED_FILES_SQL.replace("SELECT path, file_name, advertiser, modif
 
 # ------------------------------------------------------------------ real folders
 
-def _landed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Listing and lines of a landing folder, with paths relative to it and times in UTC."""
-    utc = F.to_utc_timestamp("modified_ts", F.current_timezone()).cast("timestamp_ntz")
-    listing = list_feed_files(spark, folder, relative_to=folder).withColumn("modified_ts", utc)
-    return listing, read_feed_lines(spark, folder).withColumn("path", list_relative(F.col("path"), folder))
-
-
 def reports_from_folder(spark: SparkSession, folder: str, min_value: float = 200.0) -> DataFrame:
     """Report documents for every accepted feed file in a landing folder of
-    real CSV files (all files, as for a backfill).
-
-    The folder is listed with Spark's file index and its files are read as
-    text in splits, so the same job serves a bucket prefix of any size.
-    """
-    listing, lines = _landed(spark, folder)
-    t = FeedTables(listing, lines, spark.createDataFrame([], "path string"),
-                   {"staging_prefix": "", "min_key_value": str(min_value)})
+    CSV files (all files, as for a backfill), whatever their names and sizes."""
+    t = FeedFolder(spark, folder, {"min_key_value": str(min_value)})
     return build_reports(t, t.manifest(), ["advertiser", "end_date"]) \
         .select("advertiser", "end_date", "start_date", "document")
 
@@ -374,19 +411,10 @@ def reports_from_folder(spark: SparkSession, folder: str, min_value: float = 200
 def write_reports(reports: DataFrame, root: str) -> None:
     """Write each document as one UTF-8 JSON object at ``root/<report_key>``.
 
-    The tasks write the objects themselves; a document that is written again
-    replaces itself and nothing else.  ``root`` is a path or address that
-    Arrow's file systems know.
+    A document appears at its key when it is complete; one that is written
+    again replaces itself and nothing else.
     """
-    def save(rows: Iterator[Row]) -> None:
-        fs, base = FileSystem.from_uri(root)
-        for row in rows:
-            path = f"{base.rstrip('/')}/{row['report_key']}"
-            fs.create_dir(path.rpartition("/")[0], recursive=True)
-            with fs.open_output_stream(path) as out:
-                out.write(row["document"].encode())
-
-    reports.select("report_key", "document").foreachPartition(save)
+    write_objects(reports, root, "report_key", "document")
 
 
 def run_feed_job(spark: SparkSession, t: FeedTables, run_ts: str, out: str) -> int:
@@ -401,7 +429,8 @@ def run_feed_job(spark: SparkSession, t: FeedTables, run_ts: str, out: str) -> i
     """
     run = ts_literal(run_ts)
     done = read_or_empty(spark, f"{out}/processed_files", "path string").select("path")
-    t = replace(t, ledger=t.ledger.select("path").union(done))
+    t = copy(t)
+    t.ledger = t.ledger.select("path").union(done)
     pending = materialize(_pending(t, run), "feed-run-files")
     if pending.isEmpty():
         return 0
@@ -422,11 +451,7 @@ def run_folder_job(spark: SparkSession, folder: str, out: str, run_ts: str,
                    settings: dict[str, str]) -> int:
     """``run_feed_job`` over the CSV files of a landing folder; a later run
     reports only what has landed since."""
-    settings = {"min_key_value": "200", "target_prefix": "", "processed_prefix": "",
-                **settings, "staging_prefix": ""}
-    listing, lines = _landed(spark, folder)
-    empty = spark.createDataFrame([], "path string")
-    return run_feed_job(spark, FeedTables(listing, lines, empty, settings), run_ts, out)
+    return run_feed_job(spark, FeedFolder(spark, folder, settings), run_ts, out)
 
 
 # ------------------------------------------------------------------ delivery and report checks
@@ -454,7 +479,7 @@ def report_entry_counts(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["advertiser", "end_date"]
     winners = FD.latest_feeds(files, keys)
     winning_files = files.join(winners.select("path"), "path", "left_semi")
-    status, entries = FD.report_entries(t.lines, winning_files, t.min_value)
+    status, entries = FD.report_entries(t.lines_of(winning_files), winning_files, t.min_value)
     counts = entries.groupBy("path").agg(F.count(F.lit(1)).alias("n_entries"))
     return (winners.join(status.select("path", "status"), "path")
             .join(counts, "path", "left")

@@ -1,99 +1,29 @@
-"""Feed folders: a listing of the objects and the raw lines of each file."""
+"""Feed folders: a listing of the objects and the records of each file."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-LISTING_SCHEMA = StructType([
-    StructField("path", StringType()),
-    StructField("size_bytes", LongType()),
-    StructField("modified_ts", TimestampType()),
-])
+from kiln.sources.objects import full_address, list_objects
+from kiln.sources.records import csv_records
 
 
-def list_feed_files(spark: SparkSession, folder: str,
-                    relative_to: str | None = None) -> DataFrame:
+def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """List every file under ``folder`` as ``(path, size_bytes, modified_ts)``.
 
-    Spark's file index lists the folder; sizes and times come from the
-    ``binaryFile`` source without reading any content.  File sources skip
-    zero-byte files, so those are added from the index's own file list.
-    With ``relative_to``, paths are made relative to that root (for example
-    the bucket), so that they match names kept in a ledger.  As with every
-    Spark file source, names starting with ``_`` or ``.`` are not listed.
-    """
-    base = (spark.read.format("binaryFile")
-            .option("recursiveFileLookup", True)
-            .load(folder))
-    listed = base.select(
-        F.col("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_ts"),
-    )
-    zero = _zero_byte_files(spark, base)
-    if zero:
-        listed = listed.unionByName(spark.createDataFrame(zero, LISTING_SCHEMA))
-    if relative_to is not None:
-        listed = listed.withColumn("path", list_relative(F.col("path"), relative_to))
-    return listed
-
-
-def plain_path(address):
-    """A file's path as it is named, from its address with encoded characters."""
-    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-
-
-def list_relative(path, root: str):
-    """A listed path relative to the folder ``root``.
-
-    Listed paths come back fully qualified (``file:/...``, ``s3a://bucket/...``);
-    what follows the first occurrence of the folder's own path is kept.
-    """
-    bare = root.split("://", 1)[-1].split(":", 1)[-1].rstrip("/") + "/"
-    idx = F.instr(path, bare)
-    return F.when(idx > 0, F.substring(path, idx + len(bare), F.lit(1 << 30))).otherwise(path)
-
-
-def _zero_byte_files(spark: SparkSession, base: DataFrame) -> list[tuple]:
-    """Zero-byte files known to the file index.
-
-    File sources return no row for an empty file, so these are the index's
-    files missing from the listed rows.  An anti-join finds them; only their
-    names reach this process, which asks for their times.
+    Paths are relative to the folder.  Hidden and empty files are listed like any other.
     """
-    indexed = spark.createDataFrame([(unquote(name),) for name in base.inputFiles()], "path string")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for (name,) in indexed.join(base.select("path"), "path", "left_anti").collect():
-        p = jvm.org.apache.hadoop.fs.Path(name)
-        status = p.getFileSystem(conf).getFileStatus(p)
-        if status.getLen() == 0:
-            out.append((name, 0, datetime.fromtimestamp(status.getModificationTime() / 1000, tz=timezone.utc)))
-    return out
+    root = full_address(spark, folder) + "/"
+    return list_objects(spark, folder).withColumn("path", F.substring("path", len(root) + 1, 1 << 30))
 
 
-def read_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every text file under ``folder`` as ``(path, line_no, line)``.
+def read_feed_lines(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """Read the CSV records of ``files``, or of all files in ``folder``, as ``(path, line_no, line)``.
 
-    Files are read in splits like any text source, so a very large file is
-    spread over many tasks.  ``line_no`` rises down each file (it is the
-    split's byte offset plus the line's index within the split), which is
-    all the feed job needs to find each file's header and first row.
+    ``files`` are rows of the listing.  ``line_no`` rises down each file; a record may hold line breaks
+    within quotes.
     """
-    raw = (spark.read.option("recursiveFileLookup", True).text(folder)
-           .select(F.col("value").alias("line"),
-                   plain_path(F.col("_metadata.file_path")).alias("path"),
-                   F.col("_metadata.file_block_start").alias("block_start"))
-           .withColumn("pid", F.spark_partition_id())
-           .withColumn("mid", F.monotonically_increasing_id()))
-    firsts = raw.groupBy("pid", "path", "block_start").agg(F.min("mid").alias("first_mid"))
-    return (raw.join(firsts, ["pid", "path", "block_start"])
-            .select("path",
-                    (F.col("block_start") + F.col("mid") - F.col("first_mid")).alias("line_no"),
-                    "line"))
+    root = full_address(spark, folder) + "/"
+    listed = list_feed_files(spark, folder) if files is None else files
+    return csv_records(listed.select(F.concat(F.lit(root), "path").alias("address"), "path", "size_bytes"))

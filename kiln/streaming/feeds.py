@@ -29,7 +29,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 from kiln.operators import feeds as FD
-from kiln.plans.feeds import FeedTables, build_reports
+from kiln.plans.feeds import FeedFolder, FeedTables, build_reports, write_reports
 from kiln.runtime import materialize, read_or_empty
 
 ARRIVAL_SCHEMA = StructType([
@@ -110,70 +110,76 @@ def ingested_outbox(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ real landing folders
 
-def _batch_lines(batch: DataFrame) -> DataFrame:
-    """``(path, line_no, line)`` of a micro-batch of text rows; ``line_no``
-    rises down each file (split offset plus index within the split)."""
-    tagged = (batch.withColumn("pid", F.spark_partition_id())
-              .withColumn("mid", F.monotonically_increasing_id()))
-    firsts = tagged.groupBy("pid", "path", "block_start").agg(F.min("mid").alias("first_mid"))
-    return tagged.join(firsts, ["pid", "path", "block_start"]).select(
-        "path", (F.col("block_start") + F.col("mid") - F.col("first_mid")).alias("line_no"), "line")
-
-
-def _run_time(spark: SparkSession, out: str, batch_id: int):
-    """The run time of a batch: the clock when the batch first ran, kept in
-    ``out/batches`` so that a replay of the batch uses the same time."""
-    schema = "run_ts timestamp_ntz, batch_id long"
-    known = read_or_empty(spark, f"{out}/batches", schema).filter(F.col("batch_id") == batch_id).collect()
-    if known:
-        return known[0]["run_ts"]
-    now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    spark.createDataFrame([(now, batch_id)], schema).write.mode("append").parquet(f"{out}/batches")
-    return now
-
-
-def folder_batch(spark: SparkSession, batch: DataFrame, batch_id: int, settings: dict[str, str],
-                 ledger: DataFrame, out: str) -> None:
-    """Report on the files whose lines arrived in one micro-batch."""
-    run_ts = _run_time(spark, out, batch_id)
-    run = F.lit(run_ts).cast("timestamp_ntz")
-    lines = _batch_lines(batch)
-    listing = batch.select("path", "size_bytes", "modified_ts").distinct()
-    done = ledger.select("path").unionByName(_added_ledger(spark, out, batch_id))
-    tables = FeedTables(listing, lines, done.withColumn("advertiser", F.lit(None).cast("string")),
-                        settings)
-    pending = FD.feed_manifest(listing, settings["staging_prefix"]).join(done, "path", "left_anti")
-    pending = materialize(pending, "folder-pending")
-    docs = build_reports(tables, pending, ["advertiser", "end_date"])
-    reports = FD.with_report_names(docs, settings["target_prefix"], run).withColumn("run_ts", run) \
-        .select(*REPORT_COLUMNS)
-    reports = materialize(reports, "folder-reports")
-    _write_partition(reports, f"{out}/reports", batch_id)
-    _write_partition(FD.ledger_rows(pending, settings["processed_prefix"], run), f"{out}/ledger", batch_id)
-    events = FD.completion_events(reports, settings, run)
-    outbox = FD.fan_out(events, FD.destinations(settings.get("queues")))
-    _write_partition(events.join(outbox, "message_id"), f"{out}/outbox", batch_id)
+def _arrivals(spark: SparkSession, out: str) -> DataFrame:
+    return read_or_empty(spark, f"{out}/arrivals", ARRIVAL_SCHEMA.simpleString().removeprefix("struct<")
+                         .removesuffix(">").replace(":", " "))
+
+
+def list_arrivals(spark: SparkSession, tables: FeedFolder, out: str) -> None:
+    """List the landing folder and add the files that were not listed before to ``out/arrivals``."""
+    now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)).cast("timestamp_ntz")
+    new = tables.listing.join(_arrivals(spark, out).select("path"), "path", "left_anti")
+    # A store's clock may be ahead of this one.
+    new = materialize(new.withColumn("modified_ts", F.least("modified_ts", now)).withColumn("listed_at", now), "arrivals")
+    if not new.isEmpty():
+        new.write.mode("append").parquet(f"{out}/arrivals")
 
 
 def start_folder_ingest(spark: SparkSession, folder: str, settings: dict[str, str], out: str,
                         checkpoint: str, ledger: DataFrame | None = None) -> StreamingQuery:
-    """Stream a landing folder of CSV feed files: each file is read once (the
-    file source's checkpoint records consumed files), and each micro-batch is
-    reported as one run.  ``settings`` needs ``min_key_value``,
-    ``target_prefix``, ``processed_prefix`` and optionally ``queues`` and the
-    event labels; paths are made relative to ``folder``.  As with every file
-    source, zero-byte files yield no rows and are not reported."""
-    from kiln.sources.feeds import list_relative, plain_path
-
-    settings = dict(settings, staging_prefix="")
-    ledger = ledger if ledger is not None else spark.createDataFrame([], "path string")
-    stream = (spark.readStream.format("text").option("recursiveFileLookup", True).load(folder)
-              .select(F.col("value").alias("line"),
-                      list_relative(plain_path(F.col("_metadata.file_path")), folder).alias("path"),
-                      F.col("_metadata.file_block_start").alias("block_start"),
-                      F.col("_metadata.file_size").alias("size_bytes"),
-                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_ts")))
-    return (stream.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, batch_id: folder_batch(spark, batch, batch_id, settings,
-                                                               ledger, out))
+    """Report on the CSV files that have landed in a folder since the last call, as one run.
+
+    The stream consists of files, not of their lines: the folder is listed, new
+    files are appended to ``out/arrivals``, and ``start_feed_ingest`` takes them from there.
+    Hidden and empty files count, and only the text of new files is read.
+    Files must be complete when they appear.  ``settings`` may hold
+    ``min_key_value``, ``target_prefix``, ``processed_prefix``, ``queues`` and the event labels.
+    """
+    tables = FeedFolder(spark, folder, settings, ledger)
+    list_arrivals(spark, tables, out)
+    return start_feed_ingest(spark, f"{out}/arrivals", tables, out, checkpoint)
+
+
+# ------------------------------------------------------------------ reports that stay complete
+
+PERIOD = ["advertiser", "end_date"]
+COMPLETE_SCHEMA = "advertiser string, end_date string, start_date string, document string, batch_id long"
+
+
+def complete_batch(spark: SparkSession, arrivals: DataFrame, batch_id: int, tables: FeedFolder, out: str) -> None:
+    """Rebuild the reports of all periods that new files belong to, from all their files so far."""
+    new = FD.feed_manifest(arrivals, "").join(_added_ledger(spark, out, batch_id), "path", "left_anti")
+    new = materialize(new.dropDuplicates(["path"]), "complete-new")
+    earlier = FD.feed_manifest(_arrivals(spark, out), "").join(_added_ledger(spark, out, batch_id), "path", "left_semi")
+    files = earlier.join(new.select(PERIOD).distinct(), PERIOD, "left_semi").dropDuplicates(["path"]).unionByName(new)
+    docs = build_reports(tables, materialize(files, "complete-files"), PERIOD)
+    _write_partition(docs, f"{out}/reports", batch_id)
+    written = spark.read.parquet(f"{out}/reports").where(F.col("batch_id") == batch_id)
+    name = F.concat("advertiser", F.lit("-analytics-mom-"), "end_date", F.lit(".json"))
+    write_reports(written.withColumn("report_key", name), f"{out}/objects")
+    _write_partition(new.select("path"), f"{out}/ledger", batch_id)
+
+
+def start_complete_reports(spark: SparkSession, folder: str, settings: dict[str, str], out: str,
+                           checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep one complete report per advertiser and period while a landing folder fills up.
+
+    Works as ``start_folder_ingest``, but a late file gives a new report of all
+    files of its period instead of a partial one.  The reports lie in
+    ``out/objects``, one JSON object each, and ``complete_reports`` returns them.
+    """
+    tables = FeedFolder(spark, folder, settings)
+    list_arrivals(spark, tables, out)
+    reader = spark.readStream.schema(ARRIVAL_SCHEMA).format("parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return (reader.load(f"{out}/arrivals").writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, batch_id: complete_batch(spark, batch, batch_id, tables, out))
             .trigger(availableNow=True).start())
+
+
+def complete_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The newest report of each advertiser and period."""
+    reports = read_or_empty(spark, f"{out}/reports", COMPLETE_SCHEMA)
+    newest = reports.groupBy(PERIOD).agg(F.max("batch_id").alias("batch_id"))
+    return reports.join(newest, [*PERIOD, "batch_id"], "left_semi").select(*PERIOD, "start_date", "document")

@@ -227,7 +227,7 @@ def test_folder_job_reads_real_files(spark, tmp_folder):
         with open(os.path.join(folder, r["path"].split("/", 1)[1]), "w", encoding="utf-8") as fh:
             fh.write("".join(x["line"] + "\n" for x in r["ls"]))
     open(os.path.join(folder, "acme-analytics-all-blank-mom-counts-20240101-20240131.csv"), "w").close()
-    listing = list_feed_files(spark, folder, relative_to=folder)
+    listing = list_feed_files(spark, folder)
     assert listing.filter(F.col("size_bytes") == 0).count() == 1
     assert {r["path"] for r in read_feed_lines(spark, folder).select(F.col("path")).distinct().collect()} \
         .__len__() == 6

@@ -108,6 +108,6 @@ def test_folder_stream_reports_each_file_once(spark, tmp_folder):
     partial = [json.loads(r["document"]) for r in reports if r["report_name"] != first[0]["report_name"]
                or r["run_ts"] != first[0]["run_ts"]]
     assert partial and partial[0]["data"] == {"all": {"totals": GOLDEN["data"]["all"]["totals"]}}
-    # the zero-byte file yields no rows and two names are rejected: four files are consumed
+    # the zero-byte file is consumed like any other; two names are rejected
     ledger = SF.ingested_ledger(spark, out)
     assert ledger.count() == ledger.select("path").distinct().count() == 4
