@@ -224,7 +224,9 @@ def relative_density(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     stats = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), F.stddev_pop(v).alias("__sd"),
                                   F.min(v).alias("__lo"), F.max(v).alias("__hi"))
     h = F.col("__sd") * F.pow(F.lit(4.0) / (F.lit(3.0) * F.col("__n")), 0.2)
-    steps = stats.select(*by, "__lo", F.when(F.col("__lo") < F.col("__hi"), h / _STEPS).alias("__step"))
+    # Written once: a second pass could add up in another order and put a value into another cell.
+    steps = materialize(stats.select(*by, "__lo", F.when(F.col("__lo") < F.col("__hi"), h / _STEPS).alias("__step")),
+                        "density-steps")
     at = (v - F.col("__lo")) / F.col("__step")
     placed = (join_groups(rows, steps, by).withColumn("__cell", F.floor(at))
               .withColumn("__part", at - F.col("__cell")).drop("__lo", "__step"))

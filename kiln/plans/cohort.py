@@ -147,7 +147,7 @@ def survival_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_views(df: DataFrame) -> DataFrame:
-    """The five chart views as one long table ``(view, x, hue, y)``.
+    """The five chart views as one long table ``(id, view, x, hue, y)``.
 
     One pass over the passengers emits a row per view; rows with a null x,
     hue (in the views that have one) or y are left out, and the port view
@@ -167,7 +167,7 @@ def summary_views(df: DataFrame) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(name).alias("view"), x.alias("x"), hue.alias("hue"),
                               y.alias("y"), F.lit(hue is not none).alias("has_hue"))
                      for name, x, hue, y in views])
-    long = df.select(F.inline(rows))
+    long = df.select(F.col("PassengerId").alias("id"), F.inline(rows))
     keep = (F.col("x").isNotNull() & F.col("y").isNotNull()
             & (~F.col("has_hue") | F.col("hue").isNotNull())
             & ((F.col("view") != "survival_port") | F.col("x").isin(*PORT_ORDER)))
@@ -179,7 +179,7 @@ def cohort_summary(spark: SparkSession, folder: str, n_boot: int = 2000,
     """Group means with 95% bootstrap intervals for the five chart views:
     ``(view, x, hue, n, mean, lo, hi)``."""
     long = summary_views(passengers(spark, folder))
-    return group_mean_ci(long, ["view", "x", "hue"], "y", 0.95, n_boot, seed) \
+    return group_mean_ci(long, ["view", "x", "hue"], "y", 0.95, n_boot, seed, key="id") \
         .select("view", "x", "hue", "n", "mean", "lo", "hi")
 
 

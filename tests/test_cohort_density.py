@@ -233,3 +233,18 @@ def test_predictions_ignore_their_own_fold_and_read_csv(spark, tmp_folder):
     want = of(table)
     assert {k: v for k, v in of(flipped).items() if k % 5 == 2} == {k: v for k, v in want.items() if k % 5 == 2}
     assert of(listed) == want
+
+
+def test_intervals_of_any_group_size_without_moving_rows(spark):
+    """Made-up outcomes, told apart by their id: the width fits and only cells are shuffled."""
+    df = spark.range(1_000_000).select("id", F.when(F.col("id") < 50, "small").otherwise("large").alias("g"),
+                                       (F.xxhash64("id") % 5 == 0).cast("double").alias("y"))
+    truth = {r["g"]: r for r in df.groupBy("g").agg(F.stddev_samp("y").alias("s"), F.count("y").alias("n")).collect()}
+    result = group_mean_ci(df, ["g"], "y", key="id")
+    for r in result.collect():
+        se = truth[r["g"]]["s"] / math.sqrt(truth[r["g"]]["n"])
+        assert r["n"] == truth[r["g"]]["n"]
+        if r["g"] == "large":
+            assert abs(r["lo"] - (r["mean"] - 1.96 * se)) <= 0.25 * se and abs(r["hi"] - (r["mean"] + 1.96 * se)) <= 0.25 * se
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan
