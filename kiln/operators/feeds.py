@@ -38,6 +38,8 @@ COUNTS = "counts"
 STATUS_ORDER = ("empty", "header_only", "bad_width", "key_value", "counts", "unknown_format")
 TOP_K = 1000
 PIVOT = 100.0
+# A field name that ends in a number, as repeated names do.
+NUMBERED = r"(?s)^(.*)\.([1-9]\d{0,8})$"
 BOM = "﻿"
 
 # ------------------------------------------------------------------ names, manifest
@@ -285,12 +287,28 @@ def file_status(files: DataFrame, rows: DataFrame) -> DataFrame:
                      "n_columns", F.coalesce(F.col("n_data_rows"), F.lit(0)).alias("n_data_rows"))
 
 
-def header_names(fields: Column) -> Column:
-    """Header fields with repeats renamed ``name.1``, ``name.2``, ... in order."""
-    return F.transform(fields, lambda name, i: F.when(
-        F.size(F.filter(F.slice(fields, 1, i), lambda prev: prev == name)) > 0,
-        F.concat(name, F.lit("."), F.size(F.filter(F.slice(fields, 1, i), lambda prev: prev == name))
-                 .cast("string"))).otherwise(name))
+def name_fields(rows: DataFrame) -> DataFrame:
+    """``(path, col_no, name, field)`` from a ``header`` and a ``row`` of fields per path.
+
+    A name that repeats an earlier one gets ``.1``, ``.2``, ... in order,
+    leaving out what the header has already.  A short row gives null fields.
+    """
+    pairs = rows.select("path", F.posexplode(F.transform(
+        "header", lambda name, i: F.struct(name.alias("name"), F.get("row", i).alias("field")))).alias("i", "p"))
+    # A name such as "views.1" also tells the group of "views" that number 1 is taken.
+    stem = F.regexp_extract("p.name", NUMBERED, 1)
+    number = F.nullif(F.regexp_extract("p.name", NUMBERED, 2), F.lit("")).try_cast("int")
+    use = F.struct("i", "p.field")
+    known = pairs.select("path", F.inline(F.array(
+        F.struct(F.col("p.name").alias("name"), use.alias("use"), F.lit(None).cast("int").alias("taken")),
+        F.struct(F.when(number.isNotNull(), stem).alias("name"), F.lit(None).alias("use"), number.alias("taken")))))
+    groups = known.where("name is not null").groupBy("path", "name").agg(
+        F.array_sort(F.collect_list("use")).alias("uses"), F.collect_set("taken").alias("taken"))
+    free = F.array_except(F.sequence(F.lit(1), F.size("uses") + F.size("taken") + 1), F.col("taken"))
+    named = groups.withColumn("free", free).select("path", F.inline(F.transform("uses", lambda u, j: F.struct(
+        (u["i"] + 1).alias("col_no"), F.when(j == 0, F.col("name")).otherwise(
+            F.concat("name", F.lit("."), F.get("free", j - 1).cast("string"))).alias("name"), u["field"].alias("field")))))
+    return named.select("path", F.col("col_no").cast("int").alias("col_no"), "name", "field")
 
 
 # ------------------------------------------------------------------ entries
@@ -346,7 +364,8 @@ def adaptive_top_k(df: DataFrame, by: Sequence[str], key: str, value: str, min_v
     ``k`` values exceed ``pivot`` the feed is dense and keeps every row with
     value >= ``min_value``, uncapped; otherwise it keeps its top ``k``.
 
-    Rows carry ``position`` (rank by value descending, then key).  The branch
+    Rows carry ``position`` (rank by value descending, then key).  The positive
+    rows are written once and read by the count and by both branches.  The branch
     comes from a per-feed count (partial aggregation) joined back.  In a
     dense feed the kept rows are exactly its top-ranked rows, so ranking only
     them gives the same positions; they are ranked with ``positions``, which
@@ -355,7 +374,7 @@ def adaptive_top_k(df: DataFrame, by: Sequence[str], key: str, value: str, min_v
     the shuffle.
     """
     by = list(by)
-    pos = df.filter(F.col(value) > 0)
+    pos = written(df.filter(F.col(value) > 0), "positive-entries")
     counts = pos.groupBy(*by).agg(F.count(F.when(F.col(value) > pivot, 1)).alias("__c"))
     tagged = join_groups(pos, counts, by)
     dense = tagged.filter((F.col("__c") > k) & (F.col(value) >= min_value)).drop("__c")
@@ -379,27 +398,22 @@ def key_value_entries(kv: DataFrame, min_value: float) -> DataFrame:
 
 def _header_and_first(rows: DataFrame, wanted: str) -> DataFrame:
     mine = rows.filter(F.col("status") == wanted)
-    header = mine.filter(F.col("is_header")).select("path", F.col("fields").alias("__head"))
-    first = mine.filter(F.col("is_first_data")).select("path", F.col("fields").alias("__row"))
-    return header.join(first, "path", "left")
+    return mine.groupBy("path").agg(F.max(F.when(F.col("is_header"), F.col("fields"))).alias("header"),
+                                    F.max(F.when(F.col("is_first_data"), F.col("fields"))).alias("row"))
 
 
 def counts_entries(rows: DataFrame) -> DataFrame:
     """``(path, col_no, name, value)`` from the first data row of each counts
     file; ``value`` is JSON text (integer, number, null or string)."""
-    both = _header_and_first(rows, COUNTS)
-    named = both.select("path", "__row", F.posexplode(header_names(F.col("__head"))).alias("__i", "name"))
-    return named.select("path", (F.col("__i") + 1).cast("int").alias("col_no"), "name",
-                        json_leaf(F.get(F.col("__row"), F.col("__i"))).alias("value"))
+    return name_fields(_header_and_first(rows, COUNTS)).select(
+        "path", "col_no", "name", json_leaf(F.col("field")).alias("value"))
 
 
 def placeholder_entries(rows: DataFrame) -> DataFrame:
     """``(path, col_no, name, value)`` for header-only files; every value is
     the empty JSON string ``""``."""
-    both = _header_and_first(rows, "header_only")
-    named = both.select("path", F.posexplode(header_names(F.col("__head"))).alias("__i", "name"))
-    return named.select("path", (F.col("__i") + 1).cast("int").alias("col_no"), "name",
-                        F.lit('""').alias("value"))
+    return name_fields(_header_and_first(rows, "header_only")).select(
+        "path", "col_no", "name", F.lit('""').alias("value"))
 
 
 def report_entries(lines: DataFrame, files: DataFrame, min_value: float) -> tuple[DataFrame, DataFrame]:

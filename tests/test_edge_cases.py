@@ -94,3 +94,13 @@ def test_a_later_folder_run_reports_only_new_files(spark, tmp_folder):
     texts = [open(f"{d}/{f}", encoding="utf-8").read() for d, _, fs in os.walk(f"{out}/reports") for f in fs]
     data = {json.loads(t)["advertiser"]: json.loads(t)["data"] for t in texts}
     assert data == {"acme corp 5%": {"all": {"pages": {"visits": 3, "views": 4}}}, "other": {"all": {"pages": {"visits": 1}}}}
+
+
+def test_repeated_names_stay_apart_in_wide_headers(spark):
+    headers = {"few": ["a", "a", "a.1", "b", "a.1", "a"], "wide": ["v"] * 20_000}
+    rows = spark.createDataFrame([(p, h, h[:-1]) for p, h in headers.items()], "path string, header array<string>, row array<string>")
+    found = {p: [] for p in headers}
+    for r in feeds.name_fields(rows).orderBy("path", "col_no").collect():
+        found[r["path"]].append((r["name"], r["field"]))
+    assert found["few"] == [("a", "a"), ("a.2", "a"), ("a.1", "a.1"), ("b", "b"), ("a.1.1", "a.1"), ("a.3", None)]
+    assert [n for n, _ in found["wide"]] == ["v", *[f"v.{i}" for i in range(1, 20_000)]]
