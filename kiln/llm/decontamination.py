@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from kiln.llm.phrase_index import PhraseIndex
 
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 19
+#: Texts of about so many bytes are split into words at a time.
+BATCH_BYTES = 1 << 22
 BLOCK_ITEMS = 10_000
 #: So many occurrences are located at a time.
 _AT_ONCE = 1 << 21
@@ -52,6 +54,15 @@ def text_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), counts
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(sizes // BATCH_BYTES, prepend=-1)).tolist()
+        for first, last in zip(cuts, [*cuts[1:], len(batch)], strict=True):
+            yield batch.slice(first, last - first)
+
+
 def index_documents(documents: DataFrame, window: int = 10, shard_words: int = SHARD_WORDS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Index the words of all documents for phrases of up to ``window`` words.
@@ -63,7 +74,7 @@ def index_documents(documents: DataFrame, window: int = 10, shard_words: int = S
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in _slices(batches):
             words, counts = text_words(batch.column(1))
             numbers = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
             ends = np.cumsum(counts)
