@@ -14,6 +14,7 @@ replays every scheduled run from then to 2025-04-01 12:00.
 
 from __future__ import annotations
 
+import uuid
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import feeds as FD
 from kiln.sources.feeds import list_feed_files, read_feed_lines
-from kiln.sources.objects import write_objects
+from kiln.sources.objects import copy_files, small_objects, write_objects, write_once
 from kiln.runtime import materialize, read_or_empty
 from kiln.sources.tables import read_settings, read_table
 
@@ -417,34 +418,52 @@ def write_reports(reports: DataFrame, root: str) -> None:
     write_objects(reports, root, "report_key", "document")
 
 
+def _publish(spark: SparkSession, out: str, number: int, name: str) -> None:
+    """Bring out what a committed run has staged; doing it again changes nothing."""
+    staged = f"{out}/runs/{name}"
+    write_reports(spark.read.parquet(f"{staged}/reports"), f"{out}/reports")
+    copy_files(spark, f"{staged}/outbox", f"{out}/outbox")
+    copy_files(spark, f"{staged}/ledger", f"{out}/processed_files")
+    write_once(spark, f"{out}/published/{number}", name)
+
+
 def run_feed_job(spark: SparkSession, t: FeedTables, run_ts: str, out: str) -> int:
     """One scheduled run with its side effects, into the folder ``out``:
     ``reports/`` (documents), ``outbox/`` (one row per event and destination),
     ``rejects/`` (quarantined names) and ``processed_files/`` (the ledger).
 
-    Files in ``t.ledger`` or in the ledger under ``out`` are not pending.  The
-    ledger is written last, so a run that stops earlier is done again as a
-    whole and replaces its own output.  Returns the number of reports; when no
+    Files in ``t.ledger`` or in the ledger under ``out`` are not pending.  A
+    run stages its results and then commits them as the next version, which
+    only one run can take; if another was first, it starts again with what
+    that one has left.  A committed run that stopped before its results were
+    out is completed by the next.  Returns the number of reports; when no
     file is pending nothing is written and 0 is returned.
     """
     run = ts_literal(run_ts)
-    done = read_or_empty(spark, f"{out}/processed_files", "path string").select("path")
-    t = copy(t)
-    t.ledger = t.ledger.select("path").union(done)
-    pending = materialize(_pending(t, run), "feed-run-files")
-    if pending.isEmpty():
-        return 0
-    reports = materialize(reports_at(t, run), "feed-run-reports")
-    write_reports(reports, f"{out}/reports")
-    events = FD.completion_events(reports, t.settings, run)
-    outbox = FD.fan_out(events, FD.destinations(t.settings.get("queues"))).join(events, "message_id")
-    (outbox.withColumn("run", F.date_format(run, "yyyyMMddHHmmss"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run").parquet(f"{out}/outbox"))
-    write_rejects(FD.name_rejects(t.listing, t.settings["staging_prefix"]), f"{out}/rejects")
-    new_rows = merge_ledger(t.ledger, FD.ledger_rows(pending, t.settings["processed_prefix"], run))
-    new_rows.write.mode("append").parquet(f"{out}/processed_files")
-    return reports.count()
+    while True:
+        versions, published = small_objects(spark, f"{out}/versions"), small_objects(spark, f"{out}/published")
+        for number in sorted(map(int, versions.keys() - published.keys())):
+            _publish(spark, out, number, versions[str(number)])
+        left = copy(t)
+        left.ledger = t.ledger.select("path").union(
+            read_or_empty(spark, f"{out}/processed_files", "path string").select("path"))
+        pending = materialize(_pending(left, run), "feed-run-files")
+        if pending.isEmpty():
+            return 0
+        name = uuid.uuid4().hex
+        staged = f"{out}/runs/{name}"
+        reports_at(left, run).write.parquet(f"{staged}/reports")
+        reports = spark.read.parquet(f"{staged}/reports")
+        events = FD.completion_events(reports, t.settings, run)
+        (FD.fan_out(events, FD.destinations(t.settings.get("queues"))).join(events, "message_id")
+         .withColumn("run", F.date_format(run, "yyyyMMddHHmmss")).write.parquet(f"{staged}/outbox"))
+        rows = FD.ledger_rows(pending, t.settings["processed_prefix"], run)
+        merge_ledger(left.ledger, rows).write.parquet(f"{staged}/ledger")
+        number = len(versions) + 1
+        if write_once(spark, f"{out}/versions/{number}", name):
+            _publish(spark, out, number, name)
+            write_rejects(FD.name_rejects(t.listing, t.settings["staging_prefix"]), f"{out}/rejects")
+            return reports.count()
 
 
 def run_folder_job(spark: SparkSession, folder: str, out: str, run_ts: str,

@@ -8,11 +8,15 @@ belongs to the cluster's default file system.
 
 from __future__ import annotations
 
+import os
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timezone
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +86,22 @@ def list_objects(spark: SparkSession, address: str) -> DataFrame:
         level = folders.repartition(min(n, 4 * spark.sparkContext.defaultParallelism), "path")
 
 
+@contextmanager
+def _complete_object(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write an object that appears at ``path`` only when it is complete.
+
+    An object store shows it when it is closed; a file system shows it as it
+    grows, so there it grows under another name.
+    """
+    folder, _, last = path.rpartition("/")
+    shown = isinstance(system, LocalFileSystem) or system.type_name == "hdfs"
+    growing = f"{folder}/.{last}.{uuid.uuid4().hex}" if shown else path
+    with system.open_output_stream(growing) as out:
+        yield out
+    if shown:
+        system.move(growing, path)
+
+
 def write_objects(rows: DataFrame, address: str, name: str, content: str) -> None:
     """Write the text ``content`` of each row as one object ``name`` under ``address``.
 
@@ -94,14 +114,66 @@ def write_objects(rows: DataFrame, address: str, name: str, content: str) -> Non
         system, base = open_address(root)
         for key, text in part:
             path = f"{base.rstrip('/')}/{key}"
-            folder, _, last = path.rpartition("/")
-            system.create_dir(folder, recursive=True)
-            # A file system shows a file as it grows, an object store only when it is closed.
-            shown = isinstance(system, LocalFileSystem) or system.type_name == "hdfs"
-            partial = f"{folder}/.{last}.partial" if shown else path
-            with system.open_output_stream(partial) as out:
+            system.create_dir(path.rpartition("/")[0], recursive=True)
+            with _complete_object(system, path) as out:
                 out.write(text.encode())
-            if shown:
-                system.move(partial, path)
 
     rows.select(F.col(name), F.col(content)).foreachPartition(save)
+
+
+def write_once(spark: SparkSession, address: str, text: str) -> bool:
+    """Write a small object unless one stands there; tell whether this call wrote it.
+
+    Of several callers, one succeeds.  An object store's connector must check
+    for this when the object is closed, by conditional writes.
+    """
+    address = full_address(spark, address)
+    system, path = open_address(address)
+    if isinstance(system, LocalFileSystem):
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        mine = f"{path}.{uuid.uuid4().hex}"
+        with open(mine, "x", encoding="utf-8") as file:
+            file.write(text)
+        try:
+            os.link(mine, path)
+        except FileExistsError:
+            return False
+        finally:
+            os.remove(mine)
+        return True
+    target = spark._jvm.org.apache.hadoop.fs.Path(address)
+    try:
+        out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+    except Py4JJavaError as error:
+        if "exist" in str(error.java_exception):
+            return False
+        raise
+    return True
+
+
+def small_objects(spark: SparkSession, address: str) -> dict[str, str]:
+    """The names and texts of the objects in a folder of a few small ones."""
+    system, path = open_address(full_address(spark, address))
+    found = {}
+    for info in system.get_file_info(FileSelector(path, allow_not_found=True)):
+        if info.type == FileType.File:
+            with system.open_input_stream(info.path) as file:
+                found[info.base_name] = file.read().decode()
+    return found
+
+
+def copy_files(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a table's few files into another folder under their own names.
+
+    Each appears when it is complete, and a second copy replaces the first.
+    """
+    system, path = open_address(full_address(spark, source))
+    files = [f for f in system.get_file_info(FileSelector(path)) if not f.base_name.startswith(("_", "."))]
+    other, folder = open_address(full_address(spark, target))
+    other.create_dir(folder, recursive=True)
+    for file in files:
+        with system.open_input_stream(file.path) as text, _complete_object(other, f"{folder}/{file.base_name}") as out:
+            while chunk := text.read(1 << 24):
+                out.write(chunk)

@@ -8,7 +8,11 @@ import io
 import json
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
+from kiln.plans import feeds
 from kiln.plans.feeds import reports_from_folder, run_folder_job, write_reports
 from kiln.sources import read_csv_table
 from kiln.sources.feeds import list_feed_files
@@ -105,3 +109,30 @@ def test_csv_table_with_line_breaks(spark, tmp_folder):
     with open(f"{tmp_folder}/t.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows([["name", "note"], ["a", "one\ntwo"], ["b", 'x,"y"\r\n']])
     assert {tuple(r) for r in read_csv_table(spark, f"{tmp_folder}/t.csv").collect()} == {("a", "one\ntwo"), ("b", 'x,"y"\r\n')}
+
+
+def test_runs_started_together_report_each_file_once(spark, tmp_folder):
+    land(f"{tmp_folder}/landing")
+    run = lambda _: run_folder_job(spark, f"{tmp_folder}/landing", f"{tmp_folder}/out", "2999-01-01 08:00:00", {"queues": "q"})
+    with ThreadPoolExecutor(2) as pool:
+        assert sorted(pool.map(run, range(2))) == [0, 1]
+    ledger = spark.read.parquet(f"{tmp_folder}/out/processed_files")
+    assert ledger.count() == ledger.select("path").distinct().count() == 2
+    assert spark.read.parquet(f"{tmp_folder}/out/outbox").count() == 1
+
+
+def test_next_run_completes_one_that_stopped_after_its_commit(spark, tmp_folder, monkeypatch):
+    land(f"{tmp_folder}/landing")
+    where = spark, f"{tmp_folder}/landing", f"{tmp_folder}/out"
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(feeds, "write_reports", stop)
+        with pytest.raises(RuntimeError):
+            run_folder_job(*where, "2999-01-01 08:00:00", {"queues": "q"})
+    assert not os.path.exists(f"{tmp_folder}/out/reports")
+    assert run_folder_job(*where, "2999-01-01 09:00:00", {"queues": "q"}) == 0
+    assert len(os.listdir(f"{tmp_folder}/out/reports/29981231")) == 1
+    assert spark.read.parquet(f"{tmp_folder}/out/processed_files").count() == 2
