@@ -17,7 +17,7 @@ import inspect
 import sys
 
 MODULES = ("kiln.plans.words", "kiln.plans.cohort", "kiln.plans.density", "kiln.plans.feeds",
-           "kiln.streaming.words")
+           "kiln.plans.traffic", "kiln.streaming.words")
 
 
 def jobs() -> dict:

@@ -438,6 +438,27 @@ def _object(order: Column, pair: Column, present: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(F.transform(items, lambda s: s["t"]), ","), F.lit("}"))
 
 
+def report_parts(files: DataFrame, entries: DataFrame,
+                 keys: Sequence[str] = ("advertiser", "end_date")) -> DataFrame:
+    """The contents of each document, one row per entry: ``(*keys, audience,
+    report, position, pair)`` with ``pair`` the ``"entry":value`` text.
+
+    For each audience and report the file with the greatest name supplies the
+    entries; one without entries gives a row with a null ``pair``.
+    """
+    winners = latest_feeds(files, keys).select(*keys, "audience", "report", "path")
+    pair = F.concat(json_string(F.col("entry")), F.lit(":"), F.col("value_json"))
+    return winners.join(entries, "path", "left").select(*keys, "audience", "report", "position", pair.alias("pair"))
+
+
+def document_head() -> Column:
+    """The beginning of a document, up to its data."""
+    return F.concat(
+        F.lit('{"advertiser":'), json_string(F.col("advertiser")),
+        F.lit(',"period":"mom","start_date":'), json_string(F.col("start_date")),
+        F.lit(',"end_date":'), json_string(F.col("end_date")), F.lit(',"data":'))
+
+
 def assemble_reports(files: DataFrame, entries: DataFrame,
                      keys: Sequence[str] = ("advertiser", "end_date")) -> DataFrame:
     """One JSON document per group of ``keys`` (advertiser and end date, plus
@@ -450,13 +471,10 @@ def assemble_reports(files: DataFrame, entries: DataFrame,
     """
     keys = list(keys)
     periods = report_periods(files, keys).drop("n_files")
-    winners = latest_feeds(files, keys).select(*keys, "audience", "report", "path")
     # Each report's text is built by itself, so that the reports of a large
     # document are built by several tasks; only finished texts are gathered.
-    tagged = winners.join(entries, "path", "left")
-    pair = F.concat(json_string(F.col("entry")), F.lit(":"), F.col("value_json"))
-    reports = tagged.groupBy(*keys, "audience", "report").agg(
-        _object(F.col("position"), pair, F.col("entry").isNotNull()).alias("__obj"))
+    reports = report_parts(files, entries, keys).groupBy(*keys, "audience", "report").agg(
+        _object(F.col("position"), F.col("pair"), F.col("pair").isNotNull()).alias("__obj"))
     audiences = reports.groupBy(*keys, "audience").agg(
         _object(F.col("report"), F.concat(json_string(F.col("report")), F.lit(":"), F.col("__obj")),
                 F.lit(True)).alias("__obj"))
@@ -464,11 +482,7 @@ def assemble_reports(files: DataFrame, entries: DataFrame,
         _object(F.col("audience"), F.concat(json_string(F.col("audience")), F.lit(":"), F.col("__obj")),
                 F.lit(True)).alias("data"))
     docs = periods.join(data, keys)
-    document = F.concat(
-        F.lit('{"advertiser":'), json_string(F.col("advertiser")),
-        F.lit(',"period":"mom","start_date":'), json_string(F.col("start_date")),
-        F.lit(',"end_date":'), json_string(F.col("end_date")),
-        F.lit(',"data":'), F.col("data"), F.lit("}"))
+    document = F.concat(document_head(), F.col("data"), F.lit("}"))
     return docs.select(*keys, "start_date", document.alias("document"))
 
 
@@ -534,28 +548,39 @@ def next_month(month: Column) -> Column:
     return F.date_format(following, "yyyyMM")
 
 
-def month_changes(entries: DataFrame) -> DataFrame:
-    """Compare the numbers of each report with those of the month before.
+SERIES = ["advertiser", "audience", "report"]
+
+
+def monthly_numbers(entries: DataFrame) -> DataFrame:
+    """The numbers of the reports, one per entry and month: ``(*SERIES, month, end_date, entry, number)``.
 
     ``entries`` are report entries with ``advertiser``, ``audience``,
     ``report``, ``end_date``, ``entry`` and ``value_json``.  A month counts by its latest
-    end date that has a number, and gives rows only if there is one.  Every number
-    is sent to its own month and to the next, where one aggregation pairs them.
+    end date that has a number.
     """
-    series = ["advertiser", "audience", "report"]
     numbers = written(
         entries.filter(F.col("value_json").rlike("^-?[0-9]"))
-        .select(*series, F.substring("end_date", 1, 6).alias("month"), "end_date", "entry",
+        .select(*SERIES, F.substring("end_date", 1, 6).alias("month"), "end_date", "entry",
                 F.col("value_json").cast("double").alias("number")), "report-numbers")
-    months = numbers.groupBy(*series, "month").agg(F.max("end_date").alias("end_date"))
-    latest = numbers.join(months, [*series, "month", "end_date"], "left_semi")
+    months = numbers.groupBy(*SERIES, "month").agg(F.max("end_date").alias("end_date"))
+    return numbers.join(months, [*SERIES, "month", "end_date"], "left_semi")
+
+
+def month_changes(entries: DataFrame) -> DataFrame:
+    """Compare the numbers of each report (see ``monthly_numbers``) with those of the month before.
+
+    A month gives rows only if it has a number.  Every number
+    is sent to its own month and to the next, where one aggregation pairs them.
+    """
+    latest = monthly_numbers(entries)
+    months = latest.select(*SERIES, "month").distinct()
     none = F.lit(None).cast("double")
-    sent = latest.select(*series, "entry", F.inline(F.array(
+    sent = latest.select(*SERIES, "entry", F.inline(F.array(
         F.struct(F.col("month"), F.col("number").alias("value"), none.alias("previous")),
         F.struct(next_month(F.col("month")).alias("month"), none.alias("value"),
                  F.col("number").alias("previous")))))
-    paired = (sent.join(months.select(*series, "month"), [*series, "month"], "left_semi")
-              .groupBy(*series, "month", "entry")
+    paired = (sent.join(months, [*SERIES, "month"], "left_semi")
+              .groupBy(*SERIES, "month", "entry")
               .agg(F.max("value").alias("value"), F.max("previous").alias("previous")))
     change = F.col("value") - F.col("previous")
     return paired.select("advertiser", "month", "audience", "report", "entry", "value", "previous",

@@ -14,17 +14,21 @@ replays every scheduled run from then to 2025-04-01 12:00.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable, Iterator
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import feeds as FD
 from kiln.sources.feeds import list_feed_files, read_feed_lines
-from kiln.sources.objects import copy_files, small_objects, write_objects, write_once
+from kiln.sources.objects import copy_files, small_objects, stream_objects, write_objects, write_once
 from kiln.runtime import materialize, read_or_empty
 from kiln.sources.tables import read_settings, read_table
 
@@ -418,10 +422,37 @@ def write_reports(reports: DataFrame, root: str) -> None:
     write_objects(reports, root, "report_key", "document")
 
 
+def report_text(rows: Iterable[Row]) -> Iterator[str]:
+    """A document piece by piece, from its rows of ``report_parts`` in order."""
+    first = None
+    for i, (audience, reports) in enumerate(groupby(rows, itemgetter("audience"))):
+        for j, (report, entries) in enumerate(groupby(reports, itemgetter("report"))):
+            first = next(entries)
+            if not i + j:
+                yield first["head"] + "{"
+            yield ("" if j else "," * (i > 0) + json.dumps(audience) + ":{") + "," * (j > 0) + json.dumps(report) + ":{"
+            yield first["pair"] or ""
+            yield from ("," + row["pair"] for row in entries)
+            yield "}"
+        yield "}"
+    yield "}}"
+
+
+def stream_reports(parts: DataFrame, root: str) -> None:
+    """Write the document of each ``report_key`` as ``write_reports`` does, entry by entry.
+
+    ``parts`` are rows of ``report_parts`` with ``report_key`` and the document's ``head``.  They are sorted
+    on disk and a document is never held as a whole, so it may be larger than memory.
+    """
+    order = ["report_key", "audience", "report", "position"]
+    stream_objects(parts.select(*order, "pair", "head").repartition("report_key").sortWithinPartitions(*order),
+                   root, "report_key", report_text)
+
+
 def _publish(spark: SparkSession, out: str, number: int, name: str) -> None:
     """Bring out what a committed run has staged; doing it again changes nothing."""
     staged = f"{out}/runs/{name}"
-    write_reports(spark.read.parquet(f"{staged}/reports"), f"{out}/reports")
+    stream_reports(spark.read.parquet(f"{staged}/reports"), f"{out}/reports")
     copy_files(spark, f"{staged}/outbox", f"{out}/outbox")
     copy_files(spark, f"{staged}/ledger", f"{out}/processed_files")
     write_once(spark, f"{out}/published/{number}", name)
@@ -452,8 +483,11 @@ def run_feed_job(spark: SparkSession, t: FeedTables, run_ts: str, out: str) -> i
             return 0
         name = uuid.uuid4().hex
         staged = f"{out}/runs/{name}"
-        reports_at(left, run).write.parquet(f"{staged}/reports")
-        reports = spark.read.parquet(f"{staged}/reports")
+        keys = ["advertiser", "end_date"]
+        reports = FD.with_report_names(FD.report_periods(pending, keys), t.settings["target_prefix"], run)
+        _, entries = _winner_entries(left, pending, keys)
+        (FD.report_parts(pending, entries, keys).join(reports, keys).withColumn("head", FD.document_head())
+         .select("report_key", "head", "audience", "report", "position", "pair").write.parquet(f"{staged}/reports"))
         events = FD.completion_events(reports, t.settings, run)
         (FD.fan_out(events, FD.destinations(t.settings.get("queues"))).join(events, "message_id")
          .withColumn("run", F.date_format(run, "yyyyMMddHHmmss")).write.parquet(f"{staged}/outbox"))

@@ -11,15 +11,16 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import timezone
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from kiln.runtime import materialize
 
@@ -96,29 +97,36 @@ def _complete_object(system: FileSystem, path: str) -> Iterator[pa.NativeFile]:
     folder, _, last = path.rpartition("/")
     shown = isinstance(system, LocalFileSystem) or system.type_name == "hdfs"
     growing = f"{folder}/.{last}.{uuid.uuid4().hex}" if shown else path
-    with system.open_output_stream(growing) as out:
+    with system.open_output_stream(growing, buffer_size=1 << 20) as out:
         yield out
     if shown:
         system.move(growing, path)
 
 
-def write_objects(rows: DataFrame, address: str, name: str, content: str) -> None:
-    """Write the text ``content`` of each row as one object ``name`` under ``address``.
+def stream_objects(rows: DataFrame, address: str, name: str, text: Callable[[Iterable[Row]], Iterator[str]]) -> None:
+    """Write one object under ``address`` for each run of rows with the same ``name``.
 
-    An object appears at its name only when it is complete, and replaces one
+    ``text`` turns the rows of an object into its text, piece by piece.  An
+    object appears at its name only when it is complete, and replaces one
     that stood there.  Objects that are not among the rows stay as they are.
     """
     root = full_address(rows.sparkSession, address)
 
     def save(part: Iterator[Row]) -> None:
         system, base = open_address(root)
-        for key, text in part:
+        for key, mine in groupby(part, itemgetter(name)):
             path = f"{base.rstrip('/')}/{key}"
             system.create_dir(path.rpartition("/")[0], recursive=True)
             with _complete_object(system, path) as out:
-                out.write(text.encode())
+                for piece in text(mine):
+                    out.write(piece.encode())
+
+    rows.foreachPartition(save)
 
-    rows.select(F.col(name), F.col(content)).foreachPartition(save)
+
+def write_objects(rows: DataFrame, address: str, name: str, content: str) -> None:
+    """Write the text ``content`` of each row as one object ``name``, as ``stream_objects`` does."""
+    stream_objects(rows.select(name, content), address, name, lambda mine: (row[content] for row in islice(mine, 1)))
 
 
 def write_once(spark: SparkSession, address: str, text: str) -> bool:

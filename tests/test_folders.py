@@ -129,7 +129,7 @@ def test_next_run_completes_one_that_stopped_after_its_commit(spark, tmp_folder,
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(feeds, "write_reports", stop)
+        patch.setattr(feeds, "stream_reports", stop)
         with pytest.raises(RuntimeError):
             run_folder_job(*where, "2999-01-01 08:00:00", {"queues": "q"})
     assert not os.path.exists(f"{tmp_folder}/out/reports")
