@@ -18,6 +18,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -260,3 +262,57 @@ def relative_density(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in [*by, "__cell"]]
     return (placed.join(named, same, "left")
             .select(*df.columns, (between(part) / F.col("__top")).alias("relative_density")))
+
+
+def humps(x: np.ndarray, y: np.ndarray, prominence: float) -> list[tuple[float, float, float]]:
+    """The humps of a curve: where each is highest, and the lowest points on both sides.
+
+    A hump counts if it rises above the valley to any higher one by at least
+    ``prominence`` times the top of the curve.
+    """
+    edges = [0, *(i for i in range(1, len(y) - 1) if y[i - 1] >= y[i] < y[i + 1]), len(y) - 1]
+    while len(edges) > 2:
+        tops = [y[a:b + 1].max() for a, b in zip(edges, edges[1:])]
+        rises = [min(a, b) - y[e] for a, b, e in zip(tops, tops[1:], edges[1:])]
+        least = int(np.argmin(rises))
+        if rises[least] >= prominence * y.max():
+            break
+        del edges[least + 1]
+    return [(float(x[a + int(np.argmax(y[a:b + 1]))]), float(x[a]), float(x[b])) for a, b in zip(edges, edges[1:])]
+
+
+def levels(df: DataFrame, value: str, by: Sequence[str], points: int = 400, prominence: float = 0.1) -> DataFrame:
+    """The levels at which the values of each group settle, for groups that have more than one.
+
+    Returns ``level`` (1 for the lowest), ``center`` (where the density is
+    highest), ``lower`` and ``upper`` (the valleys around it), ``n`` values in
+    between and their ``share``.  The density is that of the logarithmically
+    compressed distance from the median, so that far outliers do not hide the rest.
+    """
+    by = list(by)
+    rows = usable(df, value).where(F.abs(value) < F.lit(float("inf")))
+    middle = rows.groupBy(*by).agg(F.percentile_approx(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10000)).alias("__q"),
+                                   F.count(F.lit(1)).alias("__all"))
+    known = middle.select(*by, "__all", F.col("__q")[1].alias("__mid"), (F.col("__q")[2] - F.col("__q")[0]).alias("__wide")) \
+        .where("__wide > 0")
+    scaled = (F.col(value) - F.col("__mid")) / F.col("__wide")
+    flat = materialize(join_groups(rows.select(*by, value), known, by).select(*by, F.asinh(scaled).alias("__s")), "scaled-values")
+    curve = kernel_density_binned(flat, "__s", by, points, 0.5)
+
+    def find(batch: pd.DataFrame) -> pd.DataFrame:
+        curve = batch.sort_values("i")
+        found = humps(curve["x"].to_numpy(), curve["y"].to_numpy(), prominence) if curve["y"].notna().all() else []
+        out = pd.DataFrame(found if len(found) > 1 else [], columns=["__c", "__lo", "__hi"], dtype=float)
+        for k, name in enumerate(by):
+            out.insert(k, name, pd.Series([batch[name].iloc[0]] * len(out), dtype=object))
+        out.insert(len(by), "level", np.arange(1, len(out) + 1, dtype=np.int32))
+        return out
+
+    kinds = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in by)
+    found = materialize(curve.groupBy(*by).applyInPandas(find, f"{kinds}, level int, __c double, __lo double, __hi double"), "levels")
+    inside = join_groups(flat, found, by).where((F.col("__s") >= F.col("__lo")) & (F.col("__s") < F.col("__hi")))
+    counted = inside.groupBy(*by, "level", "__c", "__lo", "__hi").agg(F.count(F.lit(1)).alias("n"))
+    back = lambda c: F.col("__mid") + F.col("__wide") * F.sinh(c)
+    return join_groups(counted, known, by).select(
+        *by, "level", back("__c").alias("center"), back("__lo").alias("lower"), back("__hi").alias("upper"), "n",
+        (F.col("n") / F.col("__all")).alias("share"))

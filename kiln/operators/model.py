@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.positions import join_groups
+from kiln.runtime import materialize
 
 
 class SeparationError(ValueError):
@@ -73,3 +74,29 @@ def out_of_fold_rates(df: DataFrame, fold: str, label: str, levels: Sequence[Seq
                    for c in ("__ones", "__n"))
         rate = (ones + weight * rate) / (n + weight)
     return join_groups(df, counts.select(fold, *finest, rate.alias(out)), [fold, *finest])
+
+
+def out_of_fold_medians(df: DataFrame, fold: str, folds: int, value: str, levels: Sequence[Sequence[str]],
+                        enough: int, default: float, out: str) -> DataFrame:
+    """Add ``out``: the median ``value`` of similar rows of all other folds.
+
+    ``levels`` are lists of category columns from fine to coarse.  A row gets
+    the median of the finest group with at least ``enough`` known values, and
+    ``default`` where the other folds have none.  Equal values are counted
+    first, so that medians are taken over few rows.
+    """
+    columns = sorted({c for keys in levels for c in keys})
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(fold, *columns, F.col(value).alias("__v"))
+                         .agg(F.count(F.lit(1)).alias("__m")), "fold-values")
+    others = counts.withColumn("__to", F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))).where(F.col("__to") != F.col(fold))
+    found, rows = [], df
+    for i, keys in enumerate([*levels, []]):
+        least = enough if keys else 1
+        medians = (others.groupBy(F.col("__to").alias(fold), *keys).agg(
+            F.percentile("__v", 0.5, F.col("__m")).alias("__q"), F.sum("__m").alias("__n"))
+            .where(F.col("__n") >= least).select(fold, *keys, F.col("__q").alias(f"__median{i}")))
+        named = medians.withColumnsRenamed({c: f"__of_{c}" for c in [fold, *keys]})
+        same = [F.col(c).eqNullSafe(F.col(f"__of_{c}")) for c in [fold, *keys]]
+        rows = rows.join(named, same, "left").drop(*[f"__of_{c}" for c in [fold, *keys]])
+        found.append(f"__median{i}")
+    return rows.withColumn(out, F.coalesce(*found, F.lit(default))).drop(*found)

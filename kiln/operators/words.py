@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.text import ascii_form, count_line, word_tokens
@@ -119,3 +119,54 @@ def collocations(pairs: DataFrame, min_count: int = 5) -> DataFrame:
     return (pairs.filter(F.col("n") >= min_count).join(firsts, "first_word").join(seconds, "second_word")
             .select("first_word", "second_word", "n",
                     (F.col("n") * total / (F.col("__a") * F.col("__b"))).alias("lift")))
+
+
+def keywords(counts: DataFrame, by: str, k: int = 20) -> DataFrame:
+    """The ``k`` words that set each text apart from the others: ``(by, position, word, n, n_elsewhere, keyness)``.
+
+    ``counts`` are word counts per text.  Words qualify that are more frequent in the text than
+    elsewhere; ``keyness`` is the log-likelihood ratio of the two frequencies.
+    """
+    counts = materialize(counts, "text-words")
+    everywhere = counts.groupBy("word").agg(F.sum("n").alias("__all"))
+    sizes = counts.groupBy(by).agg(F.sum("n").alias("__size"))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    rows = counts.join(everywhere, "word").join(sizes, by).withColumn("n_elsewhere", F.col("__all") - F.col("n"))
+    n, other = F.col("n"), F.col("n_elsewhere")
+    here, there = F.col("__size"), total - F.col("__size")
+    whole = lambda c: c.cast("decimal(19,0)")
+    rows = rows.where((there > 0) & (whole(n) * whole(there) > whole(other) * whole(here)))
+    expected = F.col("__all").cast("double") / total
+    keyness = 2 * (n * F.ln(n / (here * expected))
+                   + F.when(other == 0, 0.0).otherwise(other * F.ln(F.nullif(other, F.lit(0)) / (there * expected))))
+    first = Window.partitionBy(by).orderBy(F.desc("keyness"), "word")
+    return (rows.withColumn("keyness", keyness).withColumn("position", F.row_number().over(first))
+            .where(F.col("position") <= k).select(by, "position", "word", "n", "n_elsewhere", "keyness"))
+
+
+def _one_slip(a: Column, b: Column) -> Column:
+    """Whether one character is added, missing or replaced, or two neighbours are swapped."""
+    distance = F.levenshtein(a, b)
+    at = lambda text, i: F.substring(text, i, F.lit(1))
+    differ = F.filter(F.sequence(F.lit(1), F.length(a)), lambda i: at(a, i) != at(b, i))
+    i, j = F.get(differ, F.lit(0)), F.get(differ, F.lit(1))
+    swapped = (F.size(differ) == 2) & (j == i + 1) & (at(a, i) == at(b, j)) & (at(a, j) == at(b, i))
+    return F.when(distance == 1, True).when((distance == 2) & (F.length(a) == F.length(b)), swapped).otherwise(False)
+
+
+def misspellings(counts: DataFrame, letters: int = 5, times: int = 10) -> DataFrame:
+    """Words that look like a slip for one at least ``times`` as frequent: ``(word, n, suggestion, suggestion_n)``.
+
+    Words of at least ``letters`` letters are compared.  Two words one slip apart
+    are equal after leaving out at most one character of each, so each word is
+    sent to all its shorter forms, and only words that meet there are compared.
+    """
+    words = materialize(counts.where(F.col("word").rlike(rf"^\p{{L}}{{{letters},}}$")).select("word", "n"), "letter-words")
+    word = F.col("word")
+    shorter = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(
+        F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.length(word))))
+    forms = words.select("word", "n", F.explode(F.array_distinct(F.concat(F.array(word), shorter))).alias("form"))
+    common = forms.select("form", F.col("word").alias("suggestion"), F.col("n").alias("suggestion_n"))
+    near = forms.join(common, "form").where((F.col("suggestion_n") >= times * F.col("n")) & _one_slip(word, F.col("suggestion")))
+    best = near.groupBy("word", "n").agg(F.min(F.struct((-F.col("suggestion_n")).alias("less"), "suggestion")).alias("best"))
+    return best.select("word", "n", "best.suggestion", (-F.col("best.less")).alias("suggestion_n"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kiln.operators import density as D
 from kiln.operators import tabular as T
 from kiln.operators.bootstrap import group_mean_ci
-from kiln.operators.model import logistic_fit, out_of_fold_rates
+from kiln.operators.model import logistic_fit, out_of_fold_medians, out_of_fold_rates
 from kiln.sources.tables import read_table
 
 PORT_ORDER = ("S", "C", "Q")
@@ -24,6 +24,8 @@ PERSON_ORDER = ("male", "female", "child")
 PERSON_LABELS = {"male": "Men", "female": "Women", "child": "Children"}
 CHILD_BELOW = 12
 DEFAULT_PORT = "S"
+#: Where no other passenger's age is known.
+USUAL_AGE = 28.0
 
 
 def person(age="Age", sex="Sex"):
@@ -210,6 +212,27 @@ def survival_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return predict_survival(passengers(spark, folder))
 
 
+def estimate_ages(df: DataFrame) -> DataFrame:
+    """Each passenger's age as passengers of the other folds suggest it:
+    ``(PassengerId, fold, estimated_age, filled_age, person)``.
+
+    Passengers are similar by the title in their name and their class.
+    ``person`` uses the estimate where no age is recorded.
+    """
+    rows = df.select("PassengerId", F.pmod("PassengerId", F.lit(FOLDS)).cast("int").alias("fold"), "Sex", "Pclass",
+                     F.regexp_extract("Name", r", ([^.]*)\.", 1).alias("title"),
+                     F.nullif("Age", F.lit(float("nan"))).alias("Age"))
+    aged = out_of_fold_medians(rows, "fold", FOLDS, "Age", [["title", "Pclass"], ["title"], ["Sex", "Pclass"]],
+                               enough=12, default=USUAL_AGE, out="estimated_age")
+    filled = aged.withColumn("filled_age", F.coalesce("Age", "estimated_age"))
+    return filled.select("PassengerId", "fold", "estimated_age", "filled_age", person("filled_age").alias("person"))
+
+
+def passenger_age_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Ages for all passengers, so that children without a recorded age count as children."""
+    return estimate_ages(passengers(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PASSENGERS_SQL = """(SELECT * REPLACE (CASE WHEN isnan(Age) THEN NULL ELSE Age END AS Age)

@@ -56,6 +56,11 @@ def event_value_density(spark: SparkSession, folder: str) -> DataFrame:
     return D.kernel_density(events, "value", ["event_type"], POINTS, PAD)
 
 
+def measurement_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The levels at which each measurement series settles, such as idle and busy."""
+    return D.levels(measurements(spark, folder), "value", ["series"])
+
+
 def measurement_rarity(spark: SparkSession, folder: str) -> DataFrame:
     """How usual each measurement is within its series: 1 for the most usual
     value, near 0 for outliers."""

@@ -72,6 +72,18 @@ JOIN (SELECT second_word, sum(n) AS n_second FROM c GROUP BY ALL) b USING (secon
 WHERE n >= 5
 """.format(tokens=LINE_TOKENS_SQL)
 
+BOOK_KEYWORDS_SQL = """
+WITH c AS ({by_book}),
+b AS (SELECT *, sum(n) OVER (PARTITION BY word) - n AS o, sum(n) OVER (PARTITION BY book_id) AS c,
+             sum(n) OVER () - sum(n) OVER (PARTITION BY book_id) AS d FROM c),
+k AS (SELECT book_id, word, n, CAST(o AS BIGINT) AS n_elsewhere,
+             2 * (n * ln(n / (c * ((n + o)::DOUBLE / (c + d))))
+                  + CASE WHEN o = 0 THEN 0 ELSE o * ln(o / (d * ((n + o)::DOUBLE / (c + d)))) END) AS keyness
+      FROM b WHERE d > 0 AND n::HUGEINT * d > o * c),
+r AS (SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY keyness DESC, word) AS position FROM k)
+SELECT book_id, CAST(position AS INTEGER) AS position, word, n, n_elsewhere, keyness FROM r WHERE position <= 20
+""".format(by_book=WORD_FREQUENCIES_BY_BOOK_SQL)
+
 
 def _book_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "book_lines")
@@ -138,3 +150,13 @@ def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of the book text: neighbouring words that occur together at
     least five times, and how much more often than chance they do."""
     return W.collocations(W.word_pairs(_book_lines(spark, folder), "book_id", "line_no"))
+
+
+def book_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 words that set each book apart from the others."""
+    return W.keywords(word_frequencies_by_book(spark, folder), "book_id")
+
+
+def misspelling_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rare words of the books that look like slips for much more frequent ones."""
+    return W.misspellings(W.count_words(W.tokenize(_book_lines(spark, folder))))
