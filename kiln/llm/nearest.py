@@ -72,8 +72,8 @@ def _best_of_part(k: int, lines: int, threshold: float, share: float, seed: int)
     return best
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, lines: int = 64,
-                       threshold: float = 0.6, share: float = 0.25, seed: int = 0,
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, lines: int = 128,
+                       threshold: float = 0.8, share: float = 0.15, seed: int = 0,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """About the ``k`` vectors with the largest inner product for each query row.
 

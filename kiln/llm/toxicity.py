@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from kiln.runtime import materialize
 
 #: Common insults in English, German, French and Spanish: voters from the
-#: start, unless the examples speak against them.
+#: start, unless the examples speak against them; those that no example holds
+#: weigh as much as a usual voter.
 INSULTS = (
     "arschloch", "bastard", "blöd", "clown", "connard", "crétin", "disgusting", "dumb", "dumm",
     "estúpido", "fool", "garbage", "idiot", "idiota", "imbécile", "imbécil", "jerk", "loser",
@@ -107,8 +108,8 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 1.0,
     return w[:-1], float(w[-1])
 
 
-def train(examples: DataFrame, max_examples: int = 20_000, max_voters: int = 400,
-          min_evidence: float = 14.0, min_accuracy: float = 0.95) -> Model:
+def train(examples: DataFrame, max_examples: int = 20_000, max_voters: int = 2000,
+          min_evidence: float = 8.0, min_accuracy: float = 0.95) -> Model:
     """Fit a model to ``examples``: ``id``, ``text`` and ``toxic`` (0 or 1).
 
     At most ``max_examples`` rows are used, taken in the order of a hash of the
@@ -116,6 +117,7 @@ def train(examples: DataFrame, max_examples: int = 20_000, max_voters: int = 400
     taken if ``min_accuracy`` of the texts that hold it are toxic, and if that
     would arise by accident with a chance of about exp(-``min_evidence``), so
     that rare words of clean texts are no voters.  Known insults need no such proof.
+    Where more than ``max_voters`` qualify, those with the most evidence are taken.
     Without toxic examples every score is near 0.
     """
     labelled = examples.where(F.col("toxic").isNotNull())
@@ -139,10 +141,11 @@ def train(examples: DataFrame, max_examples: int = 20_000, max_voters: int = 400
     part = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     evidence = (F.col("toxic") * F.log(part / share) + F.when(F.col("clean") > 0, F.col("clean")
                 * F.log((1 - part) / (1 - share))).otherwise(0.0))
-    picked = (counts.where((F.col("toxic") > 0) & (part >= min_accuracy)).withColumn("evidence", evidence)
-              .where((F.col("evidence") >= min_evidence) | F.col("voter").isin(*INSULTS))
-              .orderBy(F.desc("evidence"), "voter").limit(max_voters))
-    voters = [r["voter"] for r in picked.collect()]
+    listed, right = F.col("voter").isin(*INSULTS), (F.col("toxic") > 0) & (part >= min_accuracy)
+    picked = (counts.select("voter", right.alias("right"), F.when(right, evidence).alias("evidence"))
+              .where(listed | (F.col("evidence") >= min_evidence))
+              .orderBy(F.desc_nulls_last("evidence"), "voter").limit(max_voters + len(INSULTS))).collect()
+    voters = [r["voter"] for r in picked if r["right"]][:max_voters]
     if not voters:
         return Model({}, float(np.log((n_toxic + 0.01) / (n - n_toxic + 1))))
 
@@ -158,7 +161,8 @@ def train(examples: DataFrame, max_examples: int = 20_000, max_voters: int = 400
         votes[i, r["votes"]] = 1
     belief = label_model(votes, np.array([r["toxic"] for r in rows]))
     weights, bias = fit_linear(votes, belief)
-    return Model(dict(zip(voters, weights.tolist(), strict=True)), bias)
+    unseen = set(INSULTS) - {r["voter"] for r in picked}
+    return Model(dict.fromkeys(unseen, float(np.median(weights))) | dict(zip(voters, weights.tolist(), strict=True)), bias)
 
 
 def held_out(id_col: Column) -> Column:

@@ -52,7 +52,7 @@ def test_nearest_neighbours_recall(spark):
         best = np.sort(np.delete(scores, q))[-20]
         assert len(found) == 20 and np.allclose(found.score, scores[found.vec_id])
         recall.append((scores[found.vec_id] >= best - 1e-9).mean())
-    assert np.mean(recall) >= 0.9
+    assert np.mean(recall) >= 0.95
 
 
 def test_few_and_no_vectors(spark):
