@@ -17,8 +17,8 @@ from kiln.runtime import materialize
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 MIN_DOCUMENTS = 10
-#: Repeats of a document lie at least 1 / MOST_REPEATS of the mix apart, so no part holds two.
-MIX_PARTS = queries.MOST_REPEATS + 1
+#: Repeats of a document lie at least 1 / MOST_REPEATS of the mix apart, so of so many files none holds two.
+MIX_FILES = queries.MOST_REPEATS + 1
 
 
 def remove_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -70,29 +70,26 @@ def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> Da
     joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))
                             & (F.xxhash64("text") == F.col("_body")))
     # A fixed number of files, for packing tells early from late rows by them.
-    files = max(MIX_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    files = max(MIX_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = joined.repartitionByRange(files, "_slot").sortWithinPartitions("_slot")
     kind = documents.schema["n_chars"].dataType
     return (ordered.withColumn("text", mixing.first_words(F.col("text"), F.col("_words")))
             .select(documents.columns).withColumn("n_chars", F.length("text").cast(kind)))
 
 
-def mix_part(documents: DataFrame) -> Column:
-    """Which of ``MIX_PARTS`` equal parts of the mix a row of its files belongs to."""
-    files = sorted(f.rsplit("/", 1)[-1] for f in documents.inputFiles())
-    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
-    firsts = [files[len(files) * k // MIX_PARTS] for k in range(1, MIX_PARTS)] if files else []
-    return sum(((name >= first).cast("int") for first in firsts), F.lit(0))
+def mix_part() -> Column:
+    """The place of a row's file in the mix, which the number in its name tells; rows of no file are one part."""
+    return F.coalesce(F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int"), F.lit(0))
 
 
 def pack(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut the documents into pieces of training sequences, with their token ids.
 
-    Similar documents share a sequence within each part of the mix, so the
+    Similar documents share a sequence within each file of the mix, so the
     order of the mix holds and a document does not meet its own repeats.
     """
     return packing.pack_documents(documents, queries.tokenizer_file(), queries.WINDOW,
-                                  part=mix_part(documents))
+                                  part=mix_part())
 
 
 STAGES = [
