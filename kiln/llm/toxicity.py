@@ -61,9 +61,10 @@ class Model:
         return float(1 / (1 + np.exp(-min(max(total, -30.0), 30.0))))
 
 
-def label_model(votes: np.ndarray, toxic: np.ndarray, rounds: int = 25) -> np.ndarray:
+def label_model(votes: np.ndarray, toxic: np.ndarray, times: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Probability of each text (row) of being toxic, from its votes (columns).
 
+    A row stands for as many equal texts as ``times`` says.
     ``toxic`` only starts the estimate: the voters' accuracies and the share
     of toxic texts are then fitted to the votes by expectation maximisation.
     A voter that agrees with others beyond what the class explains counts for
@@ -73,7 +74,7 @@ def label_model(votes: np.ndarray, toxic: np.ndarray, rounds: int = 25) -> np.nd
     votes = np.c_[votes, votes.sum(axis=1) == 0].astype(np.float64)
     belief = np.where(toxic > 0, 0.9, 0.1)
     for _ in range(rounds):
-        classes = np.stack([1 - belief, belief])
+        classes = np.stack([1 - belief, belief]) * times
         size = classes.sum(axis=1, keepdims=True) + 1.0
         fires = (classes @ votes + 0.01) / (size + 0.02)
         # Correlation of the voters within each class, weighted by class size.
@@ -92,16 +93,16 @@ def label_model(votes: np.ndarray, toxic: np.ndarray, rounds: int = 25) -> np.nd
     return belief
 
 
-def fit_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 1.0,
+def fit_linear(votes: np.ndarray, target: np.ndarray, times: np.ndarray, ridge: float = 1.0,
                rounds: int = 30) -> tuple[np.ndarray, float]:
-    """Logistic regression on probabilities, by Newton's method."""
+    """Logistic regression on probabilities, by Newton's method, with ``times`` texts in each row."""
     x = np.c_[votes.astype(np.float64), np.ones(len(votes))]
     penalty = np.r_[np.full(votes.shape[1], ridge), 1e-3]
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(penalty),
-                               x.T @ (target - p) - penalty * w)
+        step = np.linalg.solve((x.T * (times * p * (1 - p))) @ x + np.diag(penalty),
+                               x.T @ (times * (target - p)) - penalty * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -155,12 +156,15 @@ def train(examples: DataFrame, max_examples: int = 20_000, max_voters: int = 200
     def cast(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(place[v] for v in traits(t) & place.keys()))
 
-    rows = sample.select(cast("text").alias("votes"), "toxic").collect()
+    # Texts with the same votes count as one row; most have none.
+    rows = (sample.select(cast("text").alias("votes"), (F.col("toxic") != 0).alias("toxic"))
+            .groupBy("votes", "toxic").agg(F.count(F.lit(1)).alias("times")).orderBy("votes", "toxic").collect())
     votes = np.zeros((len(rows), len(voters)), dtype=np.float32)
     for i, r in enumerate(rows):
         votes[i, r["votes"]] = 1
-    belief = label_model(votes, np.array([r["toxic"] for r in rows]))
-    weights, bias = fit_linear(votes, belief)
+    times = np.array([r["times"] for r in rows], dtype=np.float64)
+    belief = label_model(votes, np.array([r["toxic"] for r in rows]), times)
+    weights, bias = fit_linear(votes, belief, times)
     unseen = set(INSULTS) - {r["voter"] for r in picked}
     return Model(dict.fromkeys(unseen, float(np.median(weights))) | dict(zip(voters, weights.tolist(), strict=True)), bias)
 
