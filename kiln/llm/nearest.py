@@ -27,7 +27,11 @@ def _best_of_part(k: int, lines: int, threshold: float, share: float, seed: int)
         projected = level @ directions
         order = np.argsort(projected, axis=0, kind="stable")
         ranked = np.take_along_axis(projected, order, axis=0).T.copy()
-        order = order.T.copy()
+        # A window is a range of places on a line, so the place of each vector tells whether it is inside.
+        small = np.uint16 if len(ids) < 1 << 16 else np.uint32
+        place = np.empty(ranked.shape, small)
+        np.put_along_axis(place, order.T, np.arange(len(ids), dtype=small)[None], axis=1)
+        shifted, inside = np.empty_like(place), np.empty(place.shape, bool)
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         centres = unit @ directions[:-1]
         wanted = min(len(ids), int(share * len(ids)) + k + 1)
@@ -47,18 +51,17 @@ def _best_of_part(k: int, lines: int, threshold: float, share: float, seed: int)
         for turn, q in enumerate(np.argsort(own, kind="stable")):
             query, width = queries[q], first_width
             low, high = window(q, width)
-            hits = np.bincount(np.concatenate([o[i:j] for o, i, j in zip(order, low, high, strict=True)]),
-                               minlength=len(ids))
             while True:
+                np.subtract(place, low.astype(small)[:, None], out=shifted)
+                np.less(shifted, (high - low).astype(small)[:, None], out=inside)
+                # Sums of up to 255 lines fit in the bytes of the answers themselves.
+                hits = sum(inside[i:i + 255].view(np.uint8).sum(axis=0, dtype=np.uint8).astype(np.int32)
+                           for i in range(0, lines, 255))
                 found = np.flatnonzero(hits >= threshold * lines)
                 if len(found) >= wanted or (high - low).min() == len(ids):
                     break
                 width += 1
-                wider = window(q, width)  # only what the wider windows add is counted
-                added = [o[i:j] for o, i, j in zip(order, wider[0], low, strict=True)]
-                added += [o[i:j] for o, i, j in zip(order, high, wider[1], strict=True)]
-                hits += np.bincount(np.concatenate(added), minlength=len(ids))
-                low, high = wider
+                low, high = window(q, width)
             if not turn:  # other queries need about as wide a window as the first
                 first_width = max(0, width - 1)
             found = found[ids[found] != own[q]]
@@ -72,8 +75,8 @@ def _best_of_part(k: int, lines: int, threshold: float, share: float, seed: int)
     return best
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, lines: int = 128,
-                       threshold: float = 0.8, share: float = 0.15, seed: int = 0,
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, lines: int = 64,
+                       threshold: float = 0.7, share: float = 0.35, seed: int = 0,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """About the ``k`` vectors with the largest inner product for each query row.
 
