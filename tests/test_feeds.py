@@ -339,6 +339,27 @@ def test_month_changes_of_january_and_impossible_months(spark):
                    ("202402", "b"): (4, 0, 4, None), ("202413", "a"): (1, None, None, None)}
 
 
+def _largest_share(spark, make):
+    """The largest part of the rows that one task has when no table is small enough to be sent to all."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        sizes = [r["count"] for r in make().groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    return max(sizes) / sum(sizes)
+
+
+def test_month_changes_of_one_large_report_use_many_tasks(spark):
+    entries = spark.range(4000).select(
+        F.lit("x").alias("advertiser"), F.lit("all").alias("audience"), F.lit("pages").alias("report"),
+        F.lit("20240131").alias("end_date"), F.col("id").cast("string").alias("entry"), F.lit("7").alias("value_json"))
+    assert _largest_share(spark, lambda: FD.month_changes(entries)) < 0.3
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_report_repairs_match_plain_rules(spark, folder, tmp_folder):
     path = f"{data_root()}/{folder}"
