@@ -181,5 +181,6 @@ def start_complete_reports(spark: SparkSession, folder: str, settings: dict[str,
 def complete_reports(spark: SparkSession, out: str) -> DataFrame:
     """The newest report of each advertiser and period."""
     reports = read_or_empty(spark, f"{out}/reports", COMPLETE_SCHEMA)
-    newest = reports.groupBy(PERIOD).agg(F.max("batch_id").alias("batch_id"))
+    # Written, so that it is known to be small and the documents stay where they are.
+    newest = materialize(reports.groupBy(PERIOD).agg(F.max("batch_id").alias("batch_id")), "newest-reports")
     return reports.join(newest, [*PERIOD, "batch_id"], "left_semi").select(*PERIOD, "start_date", "document")

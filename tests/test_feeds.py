@@ -1,12 +1,15 @@
 import datetime as dt
 import json
 import os
+from contextlib import contextmanager
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import feeds as FD
 from kiln.plans import feeds as P
+from kiln.runtime import work_dir
 from kiln.sources.feeds import list_feed_files, read_feed_lines
 from tests import feed_reference as R
 from tests.conftest import data_root, sf_dir
@@ -339,17 +342,26 @@ def test_month_changes_of_january_and_impossible_months(spark):
                    ("202402", "b"): (4, 0, 4, None), ("202413", "a"): (1, None, None, None)}
 
 
-def _largest_share(spark, make):
-    """The largest part of the rows that one task has when no table is small enough to be sent to all."""
-    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+@contextmanager
+def _as_if_large(spark):
+    """Small tables are treated as large ones: none is sent to all tasks, and large groups are split."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
     before = {k: spark.conf.get(k) for k in changed}
     try:
         for k, v in changed.items():
             spark.conf.set(k, v)
-        sizes = [r["count"] for r in make().groupBy(F.spark_partition_id()).count().collect()]
+        yield
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def _largest_share(spark, make):
+    """The largest part of the rows that one task has."""
+    with _as_if_large(spark):
+        sizes = [r["count"] for r in make().groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -360,6 +372,26 @@ def test_month_changes_of_one_large_report_use_many_tasks(spark):
     assert _largest_share(spark, lambda: FD.month_changes(entries)) < 0.3
 
 
+def _one_file(spark, text, n=4000):
+    """A manifest of one key/value file, and its lines with ``text`` of their number as keys."""
+    name = "x-analytics-all-pages-mom-key_value-20240101-20240131.csv"
+    files = FD.feed_manifest(spark.createDataFrame(
+        [(name, 1, dt.datetime(2024, 2, 1))], "path string, size_bytes long, modified_ts timestamp_ntz"), "")
+    path = F.concat(F.lit(name), F.substring(F.col("id").cast("string"), 1, 0))  # no constant, which joins leave out
+    lines = spark.range(n).select(path.alias("path"), F.col("id").alias("line_no"),
+                                  F.concat(text, F.lit(","), F.col("id") + 200).alias("line"))
+    return files, lines
+
+
+def test_split_lines_are_kept_once(spark):
+    files, lines = _one_file(spark, F.concat(*[F.sha2(F.concat("id", F.lit(i)), 512) for i in range(8)]))
+    copies = f"{work_dir(spark).removeprefix('file:')}/feed-lines-*"
+    before = set(glob(copies))
+    FD.parsed_rows(lines, files)
+    new, = set(glob(copies)) - before
+    assert sum(os.path.getsize(f) for f in glob(f"{new}/rows/*.parquet")) < 1.5 * 4000 * 1024
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_report_repairs_match_plain_rules(spark, folder, tmp_folder):
     path = f"{data_root()}/{folder}"
