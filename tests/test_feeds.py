@@ -383,6 +383,11 @@ def _one_file(spark, text, n=4000):
     return files, lines
 
 
+def test_lines_of_one_large_file_use_many_tasks(spark):
+    files, lines = _one_file(spark, F.col("id").cast("string"))
+    assert _largest_share(spark, lambda: FD.clean_lines(lines, files)) < 0.3
+
+
 def test_split_lines_are_kept_once(spark):
     files, lines = _one_file(spark, F.concat(*[F.sha2(F.concat("id", F.lit(i)), 512) for i in range(8)]))
     copies = f"{work_dir(spark).removeprefix('file:')}/feed-lines-*"
