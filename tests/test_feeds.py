@@ -388,6 +388,14 @@ def test_lines_of_one_large_file_use_many_tasks(spark):
     assert _largest_share(spark, lambda: FD.clean_lines(lines, files)) < 0.3
 
 
+def test_text_of_one_large_report_is_made_by_many_tasks(spark):
+    files, lines = _one_file(spark, F.col("id").cast("string"))
+    entries = FD.document_entries(lines, files, 200)
+    assert _largest_share(spark, lambda: FD.report_pieces(entries).select(F.explode(F.split("text", ",")))) < 0.5
+    document = FD.assemble_reports(files, entries).first()["document"]
+    assert list(json.loads(document)["data"]["all"]["pages"].items()) == [(str(i), i + 200) for i in range(3999, 0, -1)]
+
+
 def test_split_lines_are_kept_once(spark):
     files, lines = _one_file(spark, F.concat(*[F.sha2(F.concat("id", F.lit(i)), 512) for i in range(8)]))
     copies = f"{work_dir(spark).removeprefix('file:')}/feed-lines-*"
